@@ -38,8 +38,7 @@ def with_previous(
     d = d.select(
         "*",
         F.lag(F.struct(*[F.col(v) for v in values])).over(w).alias("_prev_in"),
-        (F.row_number().over(w) == 1).alias("_first_in"),
-    )
+    ).withColumn("_first_in", F.col("_prev_in").isNull())  # a struct of values is never NULL itself
     last = d.groupBy(*keys, "_ch").agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), _order_struct(order)).alias("_last")
     )
@@ -87,3 +86,34 @@ def with_running_sum(
 def minute_chunk(ts_millis: str = "ts") -> Column:
     """Default chunk: the event's minute since the epoch."""
     return F.floor(F.col(ts_millis) / F.lit(60000)).cast("bigint")
+
+
+def with_next(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    values: list[str],
+    chunk: Column,
+    prefix: str = "next_",
+) -> DataFrame:
+    """Add ``next_<v>``: the value on the following row of the same key (mirror of :func:`with_previous`)."""
+    d = df.withColumn("_ch", chunk)
+    w = Window.partitionBy(*keys, "_ch").orderBy(*order)
+    d = d.select(
+        "*",
+        F.lead(F.struct(*[F.col(v) for v in values])).over(w).alias("_next_in"),
+    ).withColumn("_last_in", F.col("_next_in").isNull())  # a struct of values is never NULL itself
+    first = d.groupBy(*keys, "_ch").agg(
+        F.min_by(F.struct(*[F.col(v) for v in values]), _order_struct(order)).alias("_first")
+    )
+    carried = first.select(
+        *keys,
+        "_ch",
+        F.lead("_first").over(Window.partitionBy(*keys).orderBy("_ch")).alias("_next_chunk"),
+    )
+    j = d.join(carried, [*keys, "_ch"], "left")
+    nxt = F.when(F.col("_last_in"), F.col("_next_chunk")).otherwise(F.col("_next_in"))
+    out = j.withColumn("_next", nxt).withColumn("has_next", F.col("_next").isNotNull())
+    for v in values:
+        out = out.withColumn(prefix + v, F.col(f"_next.{v}"))
+    return out.drop("_ch", "_next_in", "_last_in", "_next_chunk", "_next")
