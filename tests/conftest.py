@@ -51,7 +51,7 @@ def duck_rows(root: str, sql: str, tables=("listen_log", "song_records", "log_li
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else float(f"{v:.8g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "isoformat") and not isinstance(v, str):
@@ -67,4 +67,10 @@ def assert_same(spark_df, root: str, sql: str):
     got = normalize([tuple(r) for r in spark_df.collect()])
     want = normalize(duck_rows(root, sql))
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    for g, w in zip(got, want):
+        assert len(g) == len(w), (g, w)
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9), (g, w)
+            else:
+                assert a == b, (g, w)
