@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
-
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,6 +73,10 @@ def region_code(location: Column | str) -> Column:
     return F.when(loc.contains(", "), F.substring_index(loc, ", ", -1))
 
 
+# Ship this module's Python helpers to the workers by value, so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     # Spark has no Unicode normalizer; this Arrow-batched helper does only that step.

@@ -25,9 +25,13 @@ def _limits(schema: T.StructType, overrides: dict[str, int] | None) -> dict[str,
     return limits
 
 
-def enforce(df: DataFrame, schema: T.StructType, table: str, widths: dict[str, int] | None = None) -> DataFrame:
-    """The rows unchanged, in table column order; evaluating them fails on the first violation."""
-    limits = _limits(schema, widths)
+def enforce(df: DataFrame, schema: T.StructType, table: str, widths: dict[str, int] | None = None,
+            check_widths: bool = True) -> DataFrame:
+    """The rows unchanged, in table column order; evaluating them fails on the first violation.
+
+    With ``check_widths`` off only NOT NULL is checked.
+    """
+    limits = _limits(schema, widths) if check_widths else {}
     required = set(not_null_columns(schema))
     cols = []
     for f in schema.fields:

@@ -26,3 +26,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_location(spark: SparkSession, name: str) -> str:
+    """A new folder name for a job's own output, under the shared checkpoint folder.
+
+    Falls back to the catalog's warehouse folder, which is shared storage on a
+    cluster as well. The folder is not created here.
+    """
+    import uuid
+
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

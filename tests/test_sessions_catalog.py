@@ -21,3 +21,16 @@ CASES = [
 @pytest.mark.parametrize("mod,name", CASES, ids=[c[1] for c in CASES])
 def test_matches_sql(spark, sf001, mod, name):
     assert_same(getattr(mod, f"run_{name}")(spark, sf001), sf001, getattr(mod, f"{name.upper()}_SQL"))
+
+
+def test_constraint_violations_match_sql(spark, sf001):
+    from encore.plans import staging
+
+    assert_same(staging.run_constraint_violations(spark, sf001), sf001, staging.CONSTRAINT_VIOLATIONS_SQL)
+
+
+def test_enforce_schema_refuses_delivered_log(spark, sf001):
+    from encore.plans import staging
+
+    with pytest.raises(Exception, match="logdata[.]"):
+        staging.run_enforce_schema(spark, sf001).collect()
