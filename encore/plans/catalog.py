@@ -198,3 +198,22 @@ FROM s GROUP BY 1"""
 DISTINCT_LISTENERS_PER_SONG_SQL = "WITH " + star.FACT_ROWS_SQL + """
 SELECT sp_song_id AS song_id, count(DISTINCT sp_user_id) AS listeners, count(*) AS plays
 FROM fact_rows WHERE sp_song_id IS NOT NULL GROUP BY 1"""
+
+NORMALIZED_CATALOG_MATCH_SQL = "WITH " + _MATCH + """,
+nf AS (SELECT *, trim(regexp_replace(lower(nfc_normalize(song)), '\\s+', ' ', 'g')) AS ns,
+  trim(regexp_replace(lower(nfc_normalize(artist)), '\\s+', ' ', 'g')) AS na FROM p),
+cn AS (SELECT song_id, duration, trim(regexp_replace(lower(nfc_normalize(title)), '\\s+', ' ', 'g')) AS ns,
+  trim(regexp_replace(lower(nfc_normalize(artist_name)), '\\s+', ' ', 'g')) AS na FROM song_records WHERE duration IS NOT NULL),
+k AS (SELECT nf.*, EXISTS (SELECT 1 FROM c WHERE c.ks = nf.ks AND c.ka = nf.ka AND c.kl = nf.kl) AS ex,
+  EXISTS (SELECT 1 FROM cn WHERE cn.ns = nf.ns AND cn.na = nf.na AND abs(cn.duration - nf.length) <= 0.01) AS tol FROM nf),
+kinds AS (SELECT *, CASE WHEN ex THEN 'exact' WHEN tol THEN 'normalized' ELSE 'none' END AS match_kind FROM k),
+ids AS (
+  SELECT 'exact' AS match_kind, c.song_id FROM kinds JOIN c ON c.ks = kinds.ks AND c.ka = kinds.ka AND c.kl = kinds.kl
+  WHERE kinds.match_kind = 'exact'
+  UNION ALL
+  SELECT 'normalized', cn.song_id FROM kinds JOIN cn ON cn.ns = kinds.ns AND cn.na = kinds.na AND abs(cn.duration - kinds.length) <= 0.01
+  WHERE kinds.match_kind = 'normalized'),
+spine AS (SELECT unnest(['exact', 'normalized', 'none']) AS match_kind)
+SELECT spine.match_kind, coalesce((SELECT count(*) FROM kinds WHERE kinds.match_kind = spine.match_kind), 0) AS plays,
+  coalesce((SELECT count(DISTINCT song_id) FROM ids WHERE ids.match_kind = spine.match_kind), 0) AS song_ids
+FROM spine"""
