@@ -25,7 +25,7 @@ def approx_distinct_listeners_per_song(songplays: DataFrame, rsd: float = 0.01)
         F.approx_count_distinct("sp_user_id", rsd).alias("listeners"), F.count(F.lit(1)).alias("plays"))
 
 
-def approx_daily_active_users(log: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_daily_active_users(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact identified events and estimated distinct users per UTC day."""
     ev = known_user_events(log)
     return ev.groupBy(utc_date("ts").alias("day")).agg(

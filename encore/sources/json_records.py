@@ -47,10 +47,8 @@ def check_paths(paths: list[str], schema: T.StructType) -> list[str]:
     return list(paths)
 
 
-def _field(v: Column, path: str, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, type error) for one field of the parsed object ``v``."""
-    e = F.try_variant_get(v, path, "variant")
-    kind = F.schema_of_variant(e)
+def _typed(e: Column, kind: Column, dtype: T.DataType) -> tuple[Column, Column]:
+    """(typed value, type error) for one extracted field ``e`` whose VARIANT type name is ``kind``."""
     present = e.isNotNull() & ~F.is_variant_null(e)
     if isinstance(dtype, T.StringType):
         return F.try_variant_get(e, "$", "string"), F.lit(False)
@@ -71,11 +69,14 @@ def parse_records(df: DataFrame, text_col: str, schema: T.StructType, paths: lis
     """Typed columns of ``schema`` plus ``reason``: NULL for accepted records, else why refused.
 
     ``keep`` lists input columns to carry along (for example the file path).
+    The work is split into projections (parse, extract each field once, name
+    its type, then type it) so no sub-expression is evaluated twice.
     """
     paths = check_paths(paths, schema) if paths is not None else default_paths(schema)
+    keep = keep or []
     text = F.col(text_col)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "' + _SENTINEL.replace("\u0000", "\\u0000") + '"]')))
-    d = df.select(*(keep or []), text.alias("_text"), wrapped.alias("_w"))
+    d = df.select(*keep, text.alias("_text"), wrapped.alias("_w"))
     whole = F.coalesce(
         F.col("_w").isNotNull()
         & (F.try_variant_get("_w", "$[1]", "string") == F.lit(_SENTINEL))
@@ -83,22 +84,29 @@ def parse_records(df: DataFrame, text_col: str, schema: T.StructType, paths: lis
         & F.col("_text").rlike(r"^\s*\{"),
         F.lit(False),
     )
-    d = d.withColumn("_ok", whole).withColumn("_v", F.when(F.col("_ok"), F.try_variant_get("_w", "$[0]", "variant")))
+    d = d.select(*keep, "_text", whole.alias("_ok"), F.try_variant_get("_w", "$[0]", "variant").alias("_v"))
+    n = len(schema.fields)
+    d = d.select(*keep, "_text", "_ok", *[
+        F.when(F.col("_ok"), F.try_variant_get("_v", p, "variant")).alias(f"_e{i}") for i, p in enumerate(paths)])
+    d = d.select("*", *[F.schema_of_variant(F.col(f"_e{i}")).alias(f"_k{i}") for i in range(n)])
     values, errors = [], []
-    for f, p in zip(schema.fields, paths):
-        val, err = _field(F.col("_v"), p, f.dataType)
+    for i, f in enumerate(schema.fields):
+        val, err = _typed(F.col(f"_e{i}"), F.col(f"_k{i}"), f.dataType)
         values.append(val.cast(f.dataType).alias(f.name))
         errors.append(err)
-    typed = d.select(*(keep or []), "_text", "_ok", *values, F.array(*errors).alias("_errs"))
-    type_error = F.exists(F.col("_errs"), lambda x: x)
-    missing = [F.col(f.name).isNull() for f in schema.fields if not f.nullable]
+    any_error = F.lit(False)
+    for err in errors:
+        any_error = any_error | err
+    typed = d.select(*keep, "_text", "_ok", *values, any_error.alias("_type_error"))
+    type_error = F.col("_type_error")
     null_error = F.lit(False)
-    for m in missing:
-        null_error = null_error | m
+    for f in schema.fields:
+        if not f.nullable:
+            null_error = null_error | F.col(f.name).isNull()
     reason = (F.when(~F.col("_ok"), F.lit("malformed"))
               .when(type_error, F.lit("type"))
               .when(null_error, F.lit("not_null")))
-    return typed.withColumn("reason", reason).drop("_errs", "_ok").withColumnRenamed("_text", "raw_text")
+    return typed.withColumn("reason", reason).drop("_type_error", "_ok").withColumnRenamed("_text", "raw_text")
 
 
 def accepted(parsed: DataFrame, schema: T.StructType) -> DataFrame:

@@ -33,11 +33,22 @@ def jsonpaths_from_file(spark: SparkSession, path: str) -> list[str]:
     return check_paths(list(doc[0][0]), LOGDATA)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots before CPU-heavy parsing when the input has fewer splits than slots.
+
+    Large inputs already arrive in many splits and are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def parse_event_lines(lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
     """Parsed non-empty lines: the event columns, ``reason`` and the raw line, keyed by file and line."""
     if paths is not None:
         check_paths(paths, LOGDATA)
-    non_empty = lines.where(F.length("line") > 0)
+    non_empty = spread(lines.where(F.length("line") > 0))
     return parse_records(non_empty, "line", LOGDATA, paths, keep=LINE_KEYS)
 
 
@@ -48,7 +59,7 @@ def quarantine_lines(lines: DataFrame, paths: list[str] | None = None) -> DataFr
 
 def parse_song_files(song_files: DataFrame) -> DataFrame:
     """Parsed song files: the catalog columns, ``reason`` and the raw content, keyed by file."""
-    return parse_records(song_files, "content", SONGS, None, keep=["file_path"])
+    return parse_records(spread(song_files), "content", SONGS, None, keep=["file_path"])
 
 
 def load_event_json(spark: SparkSession, root: str, paths: list[str], prefix: str = "log_data") -> DataFrame:
