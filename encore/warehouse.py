@@ -287,7 +287,11 @@ class Warehouse:
         known = self.table(store).where(F.col("day").isin(days))
         # EXCEPT compares NULLs as equal, as the definition of a repeated event requires.
         new = plays.select(*EVENT_COLUMNS, "day").subtract(known.select(*EVENT_COLUMNS, "day"))
-        new.select(*EVENT_COLUMNS, "day").write.insertInto(self.name(store))
+        # Staged first: the store must not be read by the query that appends to it.
+        staged = self.name("_new_daily_play_events")
+        self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+        new.write.format("parquet").saveAsTable(staged)
+        self.spark.table(staged).select(*EVENT_COLUMNS, "day").write.insertInto(self.name(store))
         touched = self.table(store).where(F.col("day").isin(days)).drop("day")
         fresh = daily_plays(touched)
         daily = "daily_plays"
