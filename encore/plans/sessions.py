@@ -103,21 +103,29 @@ def co_listened_songs(songplays: DataFrame, min_sessions: int = 3) -> DataFrame:
 
 
 def similar_artists(log: DataFrame, min_shared: int = 3) -> DataFrame:
-    """Artist pairs sharing at least ``min_shared`` listeners, with the cosine of their listener sets."""
+    """Artist pairs sharing at least ``min_shared`` listeners, with the cosine of their listener sets.
+
+    The self-join and the pair counts run on 64-bit hashes of the artist
+    names, which are cheaper to shuffle than the names; names are joined back
+    only for the pairs that pass the threshold. A listener contributes one
+    pair per two artists they played, so the largest contribution is bounded
+    by the number of artists, not by the number of plays.
+    """
     la = log.where((F.col("page") == "NextSong") & F.col("artist").isNotNull()).select(
         user_id_int("userId").alias("user_id"), rtrim_spaces("artist").alias("artist")
-    ).where(F.col("user_id").isNotNull()).distinct()
-    sizes = la.groupBy("artist").agg(F.count(F.lit(1)).alias("n"))
-    cand = la.join(sizes.where(F.col("n") >= min_shared).select("artist"), "artist", "left_semi")
+    ).where(F.col("user_id").isNotNull()).distinct().withColumn("h", F.xxhash64("artist"))
+    sizes = la.groupBy("h", "artist").agg(F.count(F.lit(1)).alias("n"))
+    cand = la.join(sizes.where(F.col("n") >= min_shared).select("h"), "h", "left_semi").select("user_id", "h")
     a, b = cand.alias("a"), cand.alias("b")
-    pairs = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.artist") < F.col("b.artist")))
-    shared = pairs.groupBy(F.col("a.artist").alias("artist_a"), F.col("b.artist").alias("artist_b")).agg(
+    pairs = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.h") < F.col("b.h")))
+    shared = pairs.groupBy(F.col("a.h").alias("h1"), F.col("b.h").alias("h2")).agg(
         F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= min_shared)
-    sa = sizes.select(F.col("artist").alias("artist_a"), F.col("n").alias("na"))
-    sb = sizes.select(F.col("artist").alias("artist_b"), F.col("n").alias("nb"))
-    out = shared.join(sa, "artist_a").join(sb, "artist_b")
-    return out.select("artist_a", "artist_b", "shared",
-                      (F.col("shared") / F.sqrt(F.col("na").cast("double") * F.col("nb"))).alias("similarity"))
+    s1 = sizes.select(F.col("h").alias("h1"), F.col("artist").alias("x1"), F.col("n").alias("n1"))
+    s2 = sizes.select(F.col("h").alias("h2"), F.col("artist").alias("x2"), F.col("n").alias("n2"))
+    out = shared.join(s1, "h1").join(s2, "h2")
+    return out.select(
+        F.least("x1", "x2").alias("artist_a"), F.greatest("x1", "x2").alias("artist_b"), "shared",
+        (F.col("shared") / F.sqrt(F.col("n1").cast("double") * F.col("n2"))).alias("similarity"))
 
 
 # Runners over a data folder.

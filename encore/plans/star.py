@@ -16,6 +16,7 @@ from encore.functions.text import non_blank, rtrim_spaces, strict_user_id_int
 from encore.functions.time import calendar_parts, from_epoch_millis
 from encore.operators.keys import with_surrogate_key
 from encore.plans.events import PLAY_PAGE
+from encore.session import materialize
 
 FACT_KEY = [
     "sp_start_time", "sp_user_id", "sp_level", "sp_song_id",
@@ -80,7 +81,8 @@ def songplays(events: DataFrame, catalog: DataFrame, start: int | Column = 0, sa
     follow (second, session bucket, the eight fact columns) and a rerun on the
     same rows gives the same ids.
     """
-    rows = songplay_rows(events, catalog)
+    # The numbering reads the rows three times (bucket counts, offsets, ranks); write them once.
+    rows = materialize(songplay_rows(events, catalog))
     numbered = with_surrogate_key(
         rows, "sp_songplay_id", "sp_start_time", FACT_KEY, start=start, salt=F.col("sp_session_id"), salts=salts
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "encore") -> SparkSession:
@@ -38,3 +38,16 @@ def scratch_location(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by writing it to the session's checkpoint folder, when one is set.
+
+    Used where a plan would otherwise compute the same expensive rows several
+    times. Without a checkpoint folder the rows are left to be recomputed.
+    """
+    if checkpoint_dir(df.sparkSession):
+        if not df.sparkSession.sparkContext.getCheckpointDir():
+            df.sparkSession.sparkContext.setCheckpointDir(checkpoint_dir(df.sparkSession))
+        return df.checkpoint(eager=True)
+    return df

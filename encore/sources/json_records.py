@@ -88,12 +88,16 @@ def parse_records(df: DataFrame, text_col: str, schema: T.StructType, paths: lis
     n = len(schema.fields)
     d = d.select(*keep, "_text", "_ok", *[
         F.when(F.col("_ok"), F.try_variant_get("_v", p, "variant")).alias(f"_e{i}") for i, p in enumerate(paths)])
-    d = d.select("*", *[F.schema_of_variant(F.col(f"_e{i}")).alias(f"_k{i}") for i in range(n)])
+    numeric = [i for i, f in enumerate(schema.fields) if not isinstance(f.dataType, T.StringType)]
+    # Type names are needed only where a column has a type to check.
+    d = d.select("*", *[F.schema_of_variant(F.col(f"_e{i}")).alias(f"_k{i}") for i in numeric])
     values, errors = [], []
     for i, f in enumerate(schema.fields):
-        val, err = _typed(F.col(f"_e{i}"), F.col(f"_k{i}"), f.dataType)
+        kind = F.col(f"_k{i}") if i in numeric else F.lit(None).cast("string")
+        val, err = _typed(F.col(f"_e{i}"), kind, f.dataType)
         values.append(val.cast(f.dataType).alias(f.name))
-        errors.append(err)
+        if i in numeric:
+            errors.append(err)
     any_error = F.lit(False)
     for err in errors:
         any_error = any_error | err
@@ -106,7 +110,10 @@ def parse_records(df: DataFrame, text_col: str, schema: T.StructType, paths: lis
     reason = (F.when(~F.col("_ok"), F.lit("malformed"))
               .when(type_error, F.lit("type"))
               .when(null_error, F.lit("not_null")))
-    return typed.withColumn("reason", reason).drop("_type_error", "_ok").withColumnRenamed("_text", "raw_text")
+    # ``reason`` comes out of a generator so filters on it stay above the typing projections:
+    # pushed below them, a filter would inline (and evaluate again) every field's typing.
+    out = typed.select("*", F.explode(F.array(reason)).alias("reason"))
+    return out.drop("_type_error", "_ok").withColumnRenamed("_text", "raw_text")
 
 
 def accepted(parsed: DataFrame, schema: T.StructType) -> DataFrame:
