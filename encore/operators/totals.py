@@ -1,8 +1,9 @@
 """Attaching a grand total to grouped rows.
 
-The total is one aggregated row; it is joined back on a constant key with a
-broadcast, which is safe because its size is exactly one row. This avoids both
-a Cartesian product and a window over all groups in a single task.
+The total is a scalar subquery (``DataFrame.scalar()``): Spark computes the one
+value with a partial and a final aggregation and substitutes it into the
+outer query, so there is no join of any kind, no Cartesian product and no
+window over all groups in a single task.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 
 def with_total(df: DataFrame, value: str, name: str) -> DataFrame:
-    total = df.agg(F.sum(value).alias(name)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    total = df.agg(F.sum(value)).scalar()
+    return df.withColumn(name, total)
 
 
 def share(part: str, whole: str):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.text import rtrim_spaces
 from encore.functions.time import utc_date
+from encore.operators.totals import with_total
 from encore.plans import star
 from encore.plans.events import known_user_events, unique_plays
 from encore.plans.sessions import session_summary
@@ -50,8 +51,7 @@ def approx_top_songs(log: DataFrame, support: float = 0.01) -> DataFrame:
     """
     plays = unique_plays(log).select(rtrim_spaces("song").alias("song"), rtrim_spaces("artist").alias("artist"))
     counted = plays.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("est_plays"))
-    total = counted.agg(F.sum("est_plays").alias("total_plays")).withColumn("_one", F.lit(1))
-    j = counted.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    j = with_total(counted, "est_plays", "total_plays")
     return j.where(F.col("est_plays") >= F.lit(support) * F.col("total_plays")).select(
         "song", "artist", "est_plays", F.col("total_plays").cast("bigint"))
 
