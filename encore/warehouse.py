@@ -265,6 +265,28 @@ class Warehouse:
         return t.select("user_id", F.col("_latest.firstName").alias("first_name"), F.col("_latest.lastName").alias("last_name"),
                         F.col("_latest.gender").alias("gender"), F.col("_latest.level").alias("level"), "first_ts", "last_ts")
 
+    def processed_files(self, table: str = "daily_plays_files") -> set[str]:
+        """Delivered files already folded into the daily play table (one name per file)."""
+        if not self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            return set()
+        return {r[0] for r in self.table(table).select("source_file").distinct().collect()}
+
+    def fold_files_into_daily_plays(self, log: DataFrame, files_per_batch: int = 16, table: str = "daily_plays_files") -> int:
+        """Fold not yet processed delivered files into the daily table, a batch of files at a time, in name order.
+
+        After each batch the batch's file names are recorded; a restart skips
+        them. A stop between the update and the record only repeats that batch,
+        which changes nothing, since repeated plays are counted once.
+        """
+        self.create({table: T.StructType([T.StructField("source_file", T.StringType())])})
+        done = self.processed_files(table)
+        names = sorted(r[0] for r in log.select("source_file").distinct().collect() if r[0] not in done)
+        for i in range(0, len(names), files_per_batch):
+            chunk = names[i:i + files_per_batch]
+            self.update_daily_plays(log.where(F.col("source_file").isin(chunk)))
+            self.spark.createDataFrame([(c,) for c in chunk], "source_file string").write.insertInto(self.name(table))
+        return len(names)
+
     def update_daily_plays(self, batch: DataFrame) -> None:
         """Fold one batch of delivered rows into the stored daily play table.
 
@@ -361,9 +383,6 @@ def run_incremental_daily_plays(spark: SparkSession, root: str, files_per_batch:
     """Fold the delivered files into the daily play table in batches of whole files, in file order."""
     from encore.sources.tables import listen_log
 
-    log = listen_log(spark, root)
-    names = [r[0] for r in log.select("source_file").distinct().orderBy("source_file").collect()]
     wh = Warehouse.scratch(spark)
-    for i in range(0, len(names), files_per_batch):
-        wh.update_daily_plays(log.where(F.col("source_file").isin(names[i:i + files_per_batch])))
+    wh.fold_files_into_daily_plays(listen_log(spark, root), files_per_batch)
     return wh.table("daily_plays").select("day", "plays", "listeners", "paid_plays", "listening_seconds")

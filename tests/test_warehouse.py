@@ -91,8 +91,10 @@ def test_day_by_day_merge_equals_all_at_once(spark, sf0001, wh):
 def test_incremental_daily_plays_equal_full_recompute(spark, sf0001, wh):
     log = listen_log(spark, sf0001)
     names = [r[0] for r in log.select("source_file").distinct().orderBy("source_file").collect()]
-    for i in range(0, len(names), 7):
-        wh.update_daily_plays(log.where(F.col("source_file").isin(names[i:i + 7])))
+    # a first run that stops after some files, then a restart that must skip them
+    assert wh.fold_files_into_daily_plays(log.where(F.col("source_file").isin(names[:20])), files_per_batch=7) == 20
+    assert wh.fold_files_into_daily_plays(log, files_per_batch=7) == len(names) - 20
+    assert wh.fold_files_into_daily_plays(log, files_per_batch=7) == 0
     got = wh.table("daily_plays").select("day", "plays", "listeners", "paid_plays", "listening_seconds")
     assert_same(got, sf0001, listening.DAILY_PLAYS_SQL)
 
