@@ -51,3 +51,27 @@ def materialize(df: DataFrame) -> DataFrame:
             df.sparkSession.sparkContext.setCheckpointDir(checkpoint_dir(df.sparkSession))
         return df.checkpoint(eager=True)
     return df
+
+
+class session_setting:
+    """Set a session setting for the duration of a ``with`` block, then restore the caller's value."""
+
+    def __init__(self, spark: SparkSession, key: str, value: str):
+        self.spark, self.key, self.value = spark, key, value
+
+    def __enter__(self):
+        self.before = self.spark.conf.get(self.key, None)
+        self.spark.conf.set(self.key, self.value)
+        return self
+
+    def __exit__(self, *exc):
+        if self.before is None:
+            self.spark.conf.unset(self.key)
+        else:
+            self.spark.conf.set(self.key, self.before)
+        return False
+
+
+def dynamic_partition_overwrite(spark: SparkSession) -> session_setting:
+    """Within the block, an overwrite replaces only the partitions it writes."""
+    return session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")

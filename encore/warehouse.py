@@ -25,6 +25,7 @@ from encore.plans.listening import daily_plays
 from encore.plans.users import current_users
 from encore.schemas import EVENT_COLUMNS, LOGDATA, SONGS, STAR_TABLES, TABLES, ddl
 from encore.sources import files, loaders
+from encore.session import dynamic_partition_overwrite
 from encore.sources.json_records import accepted
 
 QUARANTINE_EVENTS = T.StructType([
@@ -231,8 +232,8 @@ class Warehouse:
         Returns (day, rows) read back from the written folders of those dates.
         """
         dated = songplays.withColumn("day", F.to_date("sp_start_time"))
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        dated.write.mode("overwrite").partitionBy("day").parquet(path)
+        with dynamic_partition_overwrite(self.spark):
+            dated.write.mode("overwrite").partitionBy("day").parquet(path)
         days = dated.select("day").distinct()
         back = self.spark.read.parquet(path).join(days, "day", "left_semi")
         return back.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
@@ -298,7 +299,6 @@ class Warehouse:
         from encore.functions.time import utc_date
         from encore.plans.events import unique_plays
 
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         plays = unique_plays(batch).withColumn("day", utc_date("ts"))
         store = "daily_play_events"
         if not self.spark.catalog.tableExists(f"{self.database}.{store}"):
@@ -320,8 +320,9 @@ class Warehouse:
         if not self.spark.catalog.tableExists(f"{self.database}.{daily}"):
             fresh.limit(0).select("plays", "listeners", "paid_plays", "listening_seconds", "day").write.format(
                 "parquet").partitionBy("day").saveAsTable(self.name(daily))
-        fresh.select("plays", "listeners", "paid_plays", "listening_seconds", "day").write.mode("overwrite").insertInto(
-            self.name(daily))
+        with dynamic_partition_overwrite(self.spark):
+            fresh.select("plays", "listeners", "paid_plays", "listening_seconds", "day").write.mode("overwrite").insertInto(
+                self.name(daily))
 
 
 def current_users_with_key(rows: DataFrame) -> DataFrame:
