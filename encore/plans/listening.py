@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.text import region_code, rtrim_spaces, unquote, user_id_int
 from encore.functions.time import iso_week, iso_year, utc_date, utc_hour, weekday_sunday0, from_epoch_millis
-from encore.operators.ranking import top_per_group, top_rows
+from encore.operators.ranking import competition_rank, top_per_group, top_rows
 from encore.operators.totals import share, with_total
 from encore.plans.events import known_user_events, unique_events, unique_plays
 from encore.sources.tables import listen_log
@@ -149,14 +149,14 @@ def top_songs_per_day(log: DataFrame, k: int = 3) -> DataFrame:
 def artist_weekly_rank(log: DataFrame) -> DataFrame:
     """Artist ranks by plays in each ISO week, with the rank in the previous week.
 
-    Tied artists share a rank (``rank()``). The window is partitioned by week
-    over per-artist counts, so it holds one week's artists, not their plays.
+    Tied artists share a rank. Ranks come from a per-week histogram of play
+    counts, so no task holds all of a week's artists.
     """
     plays = _plays_with_track(log).where(F.col("t_artist").isNotNull()).withColumn("_d", utc_date("ts"))
     counted = plays.groupBy(
         F.date_trunc("week", F.col("_d")).cast("date").alias("week_start"), F.col("t_artist").alias("artist")
     ).agg(F.count(F.lit(1)).alias("plays"))
-    ranked = counted.withColumn("rank", F.rank().over(Window.partitionBy("week_start").orderBy(F.col("plays").desc())).cast("int"))
+    ranked = competition_rank(counted, ["week_start"], "plays")
     prev = ranked.select(F.date_add("week_start", 7).alias("week_start"), "artist", F.col("rank").alias("prev_rank"))
     out = ranked.join(prev, ["week_start", "artist"], "left")
     return out.select(iso_year(F.col("week_start")).alias("iso_year"), iso_week(F.col("week_start")).alias("week"),
