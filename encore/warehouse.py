@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from encore.operators.constraints import enforce
 from encore.plans import answers, star
 from encore.plans.listening import daily_plays
-from encore.plans.users import current_users
 from encore.schemas import EVENT_COLUMNS, LOGDATA, SONGS, STAR_TABLES, TABLES, ddl
 from encore.sources import files, loaders
 from encore.session import dynamic_partition_overwrite
@@ -334,10 +333,6 @@ def current_users_with_key(rows: DataFrame) -> DataFrame:
     return ev.groupBy("user_id").agg(F.max(latest).alias("_latest"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
-def current_users_all_at_once(log: DataFrame) -> DataFrame:
-    """The current-user table that merging every delivery day must end in."""
-    return current_users(log)
-
 
 # Runners over a data folder; each works in a new database of its own.
 

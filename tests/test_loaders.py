@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from encore.operators.constraints import enforce, violations
 from encore.schemas import LOGDATA, SONGS
