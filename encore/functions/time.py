@@ -75,3 +75,15 @@ def calendar_parts(start_time: Column | str) -> dict[str, Column]:
         "year": F.year(t).cast("int"),
         "weekday": weekday_sunday0(t),
     }
+
+
+def hour_start(ts: Column | str) -> Column:
+    """Epoch milliseconds truncated to the UTC clock hour, as TIMESTAMP_NTZ."""
+    ts = _c(ts).cast("bigint")
+    return seconds_to_timestamp(((ts - ts % F.lit(3600000)) / F.lit(1000)).cast("bigint"))
+
+
+def week_start(d: Column) -> Column:
+    """Monday of the ISO week of a date."""
+    d = F.to_date(d)
+    return F.date_sub(d, ((F.dayofweek(d) + 5) % 7).cast("int"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.text import region_code, rtrim_spaces, unquote, user_id_int
-from encore.functions.time import iso_week, iso_year, utc_date, utc_hour, weekday_sunday0, from_epoch_millis
+from encore.functions.time import from_epoch_millis, iso_week, iso_year, utc_date, utc_hour, week_start, weekday_sunday0
 from encore.operators.ranking import competition_rank, top_per_group, top_rows
 from encore.operators.totals import share, with_total
 from encore.plans.events import known_user_events, unique_events, unique_plays
@@ -154,7 +154,7 @@ def artist_weekly_rank(log: DataFrame) -> DataFrame:
     """
     plays = _plays_with_track(log).where(F.col("t_artist").isNotNull()).withColumn("_d", utc_date("ts"))
     counted = plays.groupBy(
-        F.date_trunc("week", F.col("_d")).cast("date").alias("week_start"), F.col("t_artist").alias("artist")
+        week_start(F.col("_d")).alias("week_start"), F.col("t_artist").alias("artist")
     ).agg(F.count(F.lit(1)).alias("plays"))
     ranked = competition_rank(counted, ["week_start"], "plays")
     prev = ranked.select(F.date_add("week_start", 7).alias("week_start"), "artist", F.col("rank").alias("prev_rank"))
