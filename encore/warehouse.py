@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,9 +94,11 @@ class Warehouse:
         """Append rows after checking constraints in the same query; returns the rows written."""
         schema = schema or TABLES[table]
         checked = enforce(df, schema, table, check_widths=self.check_widths)
-        obs = Observation(f"{table}_{uuid.uuid4().hex[:8]}")
-        checked.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(table))
-        return int(obs.get.get("rows", 0))
+        # Row counts of a Parquet table come from file footers, so before/after counts are cheap;
+        # they are exact because only one writer appends at a time.
+        before = self.table(table).count()
+        checked.write.insertInto(self.name(table))
+        return self.table(table).count() - before
 
     def counts(self, tables=tuple(TABLES)) -> DataFrame:
         return answers.table_counts({t: self.table(t) for t in tables})
