@@ -7,7 +7,9 @@ whatever the data size. Ids are then
     start + (rows of earlier days) + (rows of earlier buckets that day) + (position in bucket)
 
 The per-day table has one row per calendar day of the data, so it is bounded
-by the time span, not the row count, and is safe to broadcast. The per-bucket
+by the time span, not the row count, and is safe to broadcast. When the
+session has a checkpoint folder the same ids come from a single
+range-partitioned sort instead (:func:`_numbered_by_sort`). The per-bucket
 prefix sums are a window partitioned by day over at most ``86,400 * salts``
 small rows. Positions follow the row values, so ids do not depend on how the
 input happens to be partitioned, and a rerun gives the same ids.
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.session import checkpoint_dir, materialize
+
 SECONDS_PER_DAY = 86400
 
 
@@ -29,6 +33,7 @@ def with_surrogate_key(
     start: int | Column = 0,
     salt: Column | None = None,
     salts: int = 16,
+    method: str = "auto",
 ) -> DataFrame:
     """Add ``name`` holding ids ``start + 1 .. start + n``, unique and dense.
 
@@ -37,6 +42,8 @@ def with_surrogate_key(
     (an integer column, taken modulo ``salts``; by default a hash of
     ``order_cols``). Ids follow (second, salt bucket, ``order_cols`` ascending
     with nulls first). ``start`` is usually the largest id already stored.
+    ``method`` is ``"buckets"``, ``"sort"`` (needs a checkpoint folder) or
+    ``"auto"`` (sort when a checkpoint folder is set); both give the same ids.
     """
     t = F.col(time_col)
     dtype = dict(df.dtypes)[time_col]
@@ -49,6 +56,9 @@ def with_surrogate_key(
     seconds = F.coalesce(seconds, F.lit(-1).cast("bigint"))
     salt_value = F.xxhash64(*[F.col(c) for c in order_cols]) if salt is None else F.coalesce(salt.cast("bigint"), F.lit(0))
     salt = F.pmod(salt_value, F.lit(salts))
+    if method == "sort" or (method == "auto" and checkpoint_dir(df.sparkSession)):
+        order = [seconds, salt] + [F.col(c).asc_nulls_first() for c in order_cols]
+        return _numbered_by_sort(df, name, order, start)
     keyed = df.select(
         "*",
         F.floor(seconds / SECONDS_PER_DAY).alias("_sk_day"),
@@ -81,3 +91,24 @@ def with_surrogate_key(
         (start_col.cast("bigint") + F.col("_sk_day_off") + F.col("_sk_bucket_off") + F.row_number().over(in_bucket)).cast("bigint"),
     )
     return numbered.drop("_sk_day", "_sk_bucket", "_sk_day_off", "_sk_bucket_off")
+
+
+def _numbered_by_sort(df: DataFrame, name: str, order: list[Column], start: int | Column) -> DataFrame:
+    """The same ids from one range-partitioned sort, for sessions with a checkpoint folder.
+
+    Range partitions are contiguous stretches of the global order, so a row's
+    id is the number of rows in earlier partitions plus its place in its own.
+    The partition tag and place are written to the checkpoint folder once, so
+    the per-partition counts and the rows are read from the same stored tags.
+    The counts table has one row per partition and is broadcast.
+    """
+    tagged = df.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("_sk_p"), F.monotonically_increasing_id().alias("_sk_i"))
+    tagged = materialize(tagged)
+    parts = tagged.groupBy("_sk_p").agg(F.count(F.lit(1)).alias("_sk_n"), F.min("_sk_i").alias("_sk_first"))
+    offsets = parts.select("_sk_p", "_sk_first", F.coalesce(
+        F.sum("_sk_n").over(Window.orderBy("_sk_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_sk_off"))
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    numbered = tagged.join(F.broadcast(offsets), "_sk_p").withColumn(
+        name, (start_col.cast("bigint") + F.col("_sk_off") + F.col("_sk_i") - F.col("_sk_first") + 1).cast("bigint"))
+    return numbered.drop("_sk_p", "_sk_i", "_sk_first", "_sk_off")

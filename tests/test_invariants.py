@@ -62,3 +62,16 @@ def test_dense_ids_follow_second_bucket_and_values(spark, rows, start):
         return (t, (k or 0) % 4, (k is not None, k if k is not None else 0), (v is not None, (v or "").encode()))
     want = [(start + i + 1, *r) for i, r in enumerate(sorted(data, key=key))]
     assert got == want
+
+
+def test_sort_and_bucket_numbering_agree(spark, sf001):
+    import tempfile
+
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="encore-ckpt-"))
+    rows = star.songplay_rows(staged_events(spark, sf001), staged_songs(spark, sf001))
+    by_buckets = with_surrogate_key(rows, "id", "sp_start_time", star.FACT_KEY, start=5, salt=F.col("sp_session_id"), method="buckets")
+    by_sort = with_surrogate_key(rows, "id", "sp_start_time", star.FACT_KEY, start=5, salt=F.col("sp_session_id"), method="sort")
+    assert by_sort.count() == by_buckets.count()
+    assert by_sort.exceptAll(by_buckets).count() == 0 and by_buckets.exceptAll(by_sort).count() == 0
+    assert by_sort.agg(F.min("id"), F.max("id")).first() == (6, 5 + by_sort.count())
