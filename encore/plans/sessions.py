@@ -3,8 +3,8 @@
 Sequence steps (the previous play in a session, the previous event of a user)
 use the chunked operators of :mod:`encore.operators.ordered`, so a very long
 session or a very active user is split into (key, minute) slices. Pair jobs
-first drop items that cannot reach the support threshold, then join the rest
-on the shared key; AQE's skew handling splits a hot key across tasks.
+count co-occurrences as a blocked sparse matrix product, never one row per
+pair of a group's items.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.text import rtrim_spaces, user_id_int
 from encore.operators.ordered import minute_chunk, with_previous, with_running_sum
+from encore.operators.pairs import pair_counts
 from encore.operators.totals import share
 from encore.plans import star
 from encore.plans.events import known_user_events, unique_events, unique_plays
@@ -89,43 +90,33 @@ def page_funnel_upgrade(log: DataFrame) -> DataFrame:
 def co_listened_songs(songplays: DataFrame, min_sessions: int = 3) -> DataFrame:
     """Pairs of catalog songs played together in at least ``min_sessions`` sessions.
 
-    A song seen in fewer sessions cannot be in such a pair, so those songs are
-    dropped before the session self-join.
+    Counted as a blocked sparse product (:func:`encore.operators.pairs.pair_counts`),
+    so a session with many songs adds matrix work, not one row per pair.
     """
     ss = songplays.where(F.col("sp_song_id").isNotNull()).select(
-        F.col("sp_session_id").alias("session"), F.col("sp_song_id").alias("song")).distinct()
-    frequent = ss.groupBy("song").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_sessions).select("song")
-    cand = ss.join(frequent, "song", "left_semi")
-    a, b = cand.alias("a"), cand.alias("b")
-    pairs = a.join(b, (F.col("a.session") == F.col("b.session")) & (F.col("a.song") < F.col("b.song")))
-    return pairs.groupBy(F.col("a.song").alias("song_a"), F.col("b.song").alias("song_b")).agg(
-        F.count(F.lit(1)).alias("sessions")).where(F.col("sessions") >= min_sessions)
+        F.col("sp_session_id").alias("session"), F.col("sp_song_id").alias("song"))
+    return pair_counts(ss, "session", "song", min_sessions).select(
+        F.col("item_a").alias("song_a"), F.col("item_b").alias("song_b"), F.col("together").alias("sessions"))
 
 
 def similar_artists(log: DataFrame, min_shared: int = 3) -> DataFrame:
     """Artist pairs sharing at least ``min_shared`` listeners, with the cosine of their listener sets.
 
-    The self-join and the pair counts run on 64-bit hashes of the artist
-    names, which are cheaper to shuffle than the names; names are joined back
-    only for the pairs that pass the threshold. A listener contributes one
-    pair per two artists they played, so the largest contribution is bounded
-    by the number of artists, not by the number of plays.
+    Shared listeners come from a blocked sparse product
+    (:func:`encore.operators.pairs.pair_counts`): a listener of thousands of
+    artists adds matrix work, not one row per pair of their artists.
     """
     la = log.where((F.col("page") == "NextSong") & F.col("artist").isNotNull()).select(
         user_id_int("userId").alias("user_id"), rtrim_spaces("artist").alias("artist")
-    ).where(F.col("user_id").isNotNull()).distinct().withColumn("h", F.xxhash64("artist"))
-    sizes = la.groupBy("h", "artist").agg(F.count(F.lit(1)).alias("n"))
-    cand = la.join(sizes.where(F.col("n") >= min_shared).select("h"), "h", "left_semi").select("user_id", "h")
-    a, b = cand.alias("a"), cand.alias("b")
-    pairs = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.h") < F.col("b.h")))
-    shared = pairs.groupBy(F.col("a.h").alias("h1"), F.col("b.h").alias("h2")).agg(
-        F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= min_shared)
-    s1 = sizes.select(F.col("h").alias("h1"), F.col("artist").alias("x1"), F.col("n").alias("n1"))
-    s2 = sizes.select(F.col("h").alias("h2"), F.col("artist").alias("x2"), F.col("n").alias("n2"))
-    out = shared.join(s1, "h1").join(s2, "h2")
-    return out.select(
-        F.least("x1", "x2").alias("artist_a"), F.greatest("x1", "x2").alias("artist_b"), "shared",
-        (F.col("shared") / F.sqrt(F.col("n1").cast("double") * F.col("n2"))).alias("similarity"))
+    ).where(F.col("user_id").isNotNull()).distinct()
+    sizes = la.groupBy("artist").agg(F.count(F.lit(1)).alias("n"))
+    shared = pair_counts(la, "user_id", "artist", min_shared).select(
+        F.col("item_a").alias("artist_a"), F.col("item_b").alias("artist_b"), F.col("together").alias("shared"))
+    sa = sizes.select(F.col("artist").alias("artist_a"), F.col("n").alias("na"))
+    sb = sizes.select(F.col("artist").alias("artist_b"), F.col("n").alias("nb"))
+    out = shared.join(sa, "artist_a").join(sb, "artist_b")
+    return out.select("artist_a", "artist_b", "shared",
+                      (F.col("shared") / F.sqrt(F.col("na").cast("double") * F.col("nb"))).alias("similarity"))
 
 
 # Runners over a data folder.

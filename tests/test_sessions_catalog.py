@@ -34,3 +34,20 @@ def test_enforce_schema_refuses_delivered_log(spark, sf001):
 
     with pytest.raises(Exception, match="logdata[.]"):
         staging.run_enforce_schema(spark, sf001).collect()
+
+
+def test_pair_counts_across_many_blocks(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from encore.functions.text import rtrim_spaces, user_id_int
+    from encore.operators.pairs import pair_counts
+    from encore.sources.tables import listen_log
+
+    la = listen_log(spark, sf001).where((F.col("page") == "NextSong") & F.col("artist").isNotNull()).select(
+        user_id_int("userId").alias("user_id"), rtrim_spaces("artist").alias("artist")).where(F.col("user_id").isNotNull())
+    got = pair_counts(la, "user_id", "artist", 3, item_block=16, group_block=8)
+    sql = """WITH l AS (SELECT DISTINCT CAST(trim(userId) AS INTEGER) AS uid, rtrim(artist, ' ') AS artist FROM listen_log
+               WHERE page = 'NextSong' AND artist IS NOT NULL AND trim(userId) <> '')
+             SELECT a.artist, b.artist, count(*) FROM l a JOIN l b ON a.uid = b.uid AND a.artist < b.artist
+             GROUP BY 1, 2 HAVING count(*) >= 3"""
+    assert_same(got, sf001, sql)
