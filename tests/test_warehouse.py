@@ -109,3 +109,26 @@ def test_export_by_day_round_trip(spark, sf0001, wh):
     one_day = facts.where(F.to_date("sp_start_time") == F.lit(per_day.first()["day"]))
     wh.export_songplays_by_day(one_day, out)
     assert spark.read.parquet(out).count() == facts.count()
+
+
+def test_full_refresh_is_repeatable(spark, wh):
+    root = tempfile.mkdtemp(prefix="encore-refresh-")
+    # made-up raw files: one catalog record and a few events, one line refused
+    song = {"num_songs": 1, "artist_id": "AR1", "artist_latitude": None, "artist_longitude": None, "artist_location": "",
+            "artist_name": "Ann", "song_id": "SO1", "title": "Alpha", "duration": 200.5, "year": 2001}
+    _write(root, "song_data/A/B/C/TR1.json", json.dumps(song, indent=2))
+    base = {"artist": "Ann", "auth": "Logged In", "firstName": "A", "gender": "F", "itemInSession": 0, "lastName": "B",
+            "length": 200.5, "level": "free", "location": "T, XX", "method": "PUT", "page": "NextSong", "registration": 1.0,
+            "sessionId": 1, "song": "Alpha", "status": 200, "ts": 1764556000501, "userAgent": "x", "userId": "7"}
+    lines = [json.dumps(dict(base, itemInSession=i, ts=base["ts"] + 60000 * i)) for i in range(5)] + ['{"broken": ']
+    _write(root, "log_data/2025/12/01/a.json", "\n".join(lines) + "\n")
+    paths = [f"$['{f.name}']" for f in LOGDATA.fields]
+
+    def snapshot():
+        answers_rows = sorted(tuple(r) for r in wh.full_refresh(root, paths).collect())
+        tables = {t: sorted(map(repr, wh.table(t).collect())) for t in ("logdata", "songs", "songplays", "users", "song", "artist", "time")}
+        return answers_rows, tables, wh.table("quarantine_events").count()
+
+    first, second = snapshot(), snapshot()
+    assert first == second
+    assert first[0][0] == (1, 1, "Alpha") and first[2] == 1
