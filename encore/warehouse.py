@@ -356,31 +356,3 @@ def run_export_songplays_by_day(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.scratch(spark)
     facts = star.songplays(staged_events(spark, root), staged_songs(spark, root))
     return wh.export_songplays_by_day(facts, scratch_location(spark, "songplays-by-day"))
-
-
-def delivery_days(log: DataFrame) -> list:
-    """The delivery dates named in ``source_file``, ascending; one value per day of deliveries."""
-    from encore.plans.delivery import file_date
-
-    return [r[0] for r in log.select(file_date().alias("d")).distinct().orderBy("d").collect()]
-
-
-def run_upsert_users(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the delivered events into the current-user table one delivery day at a time."""
-    from encore.plans.delivery import file_date
-    from encore.sources.tables import listen_log
-
-    log = listen_log(spark, root)
-    wh = Warehouse.scratch(spark)
-    for day in delivery_days(log):
-        wh.merge_users(log.where(file_date() == F.lit(day)))
-    return wh.current_users()
-
-
-def run_incremental_daily_plays(spark: SparkSession, root: str, files_per_batch: int = 16) -> DataFrame:
-    """Fold the delivered files into the daily play table in batches of whole files, in file order."""
-    from encore.sources.tables import listen_log
-
-    wh = Warehouse.scratch(spark)
-    wh.fold_files_into_daily_plays(listen_log(spark, root), files_per_batch)
-    return wh.table("daily_plays").select("day", "plays", "listeners", "paid_plays", "listening_seconds")

@@ -78,10 +78,10 @@ def test_resume_loads_every_file_once(spark, wh):
 
 def test_day_by_day_merge_equals_all_at_once(spark, sf0001, wh):
     from encore.plans.delivery import file_date
-    from encore.warehouse import delivery_days
 
     log = listen_log(spark, sf0001)
-    for day in reversed(delivery_days(log)):
+    days = [r[0] for r in log.select(file_date().alias("d")).distinct().orderBy("d").collect()]
+    for day in reversed(days):
         wh.merge_users(log.where(file_date() == F.lit(day)))
     got = normalize([tuple(r) for r in wh.current_users().collect()])
     want = normalize([tuple(r) for r in users.current_users(log).collect()])
