@@ -96,6 +96,9 @@ def listener_segments(log: DataFrame, k: int = 4, max_iter: int = 30, seed: int
     """Per user: a listening segment from k-means on scaled, log-damped activity features."""
     data = user_features(log)
     damped = data.select("user_id", *[F.log1p(F.col(c)).alias(c) for c in FEATURES])
+    # k-means initialisation samples per partition; a layout fixed by the data keeps the segments repeatable.
+    slots = log.sparkSession.sparkContext.defaultParallelism
+    damped = damped.repartition(slots, "user_id").sortWithinPartitions("user_id")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
