@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.words import merge_spans
 from encore.session import materialize
 from encore.sources.tables import read_table
 
@@ -74,17 +75,6 @@ def build_searches(items: Iterable[tuple[str | None, str | None]], size: int) ->
     return [WindowSearch(length, found) for length, found in windows.items()]
 
 
-def merged(spans: Iterable[tuple[int, int]]) -> list[int]:
-    """Overlapping or touching spans united, flat: begin, end, begin, end ..."""
-    out: list[int] = []
-    for begin, end in sorted(spans):
-        if out and begin <= out[-1]:
-            out[-1] = max(out[-1], end)
-        else:
-            out += begin, end
-    return out
-
-
 def search_texts(items: list[tuple[str | None, str | None]], size: int):
     """Column function: adds what these items' windows hit in a text to what was found before."""
     searches: list[WindowSearch] = []  # built by each worker when first used
@@ -99,7 +89,7 @@ def search_texts(items: list[tuple[str | None, str | None]], size: int):
             spans, names = list(zip(old["spans"][::2], old["spans"][1::2], strict=True)), set(old["items"])
             for one in searches:
                 one.search(words, spans, names)
-            flat = merged(spans)
+            flat = merge_spans(spans)
             rows.append({"n_words": len(words), "n_hit": sum(flat[1::2]) - sum(flat[::2]), "spans": flat, "items": sorted(names)})
         return pa.array(rows, pa.struct([("n_words", pa.int32()), ("n_hit", pa.int32()), ("spans", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))]))
 

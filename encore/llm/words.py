@@ -7,7 +7,7 @@ operations, so no Python object is made for a word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -146,3 +146,14 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
         total *= np.uint64(0xD6E8FEB86659FD93)
         total += words[k : k + n]
     return mix(total)
+
+
+def merge_spans(spans: Iterable[tuple[int, int]]) -> list[int]:
+    """Overlapping or touching spans united, flat: begin, end, begin, end ..."""
+    out: list[int] = []
+    for begin, end in sorted(spans):
+        if out and begin <= out[-1]:
+            out[-1] = max(out[-1], end)
+        else:
+            out += begin, end
+    return out
