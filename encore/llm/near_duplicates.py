@@ -68,18 +68,22 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def rough_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How often the shingles of each cell occur in all documents.
+    """Roughly how often the shingles of each cell occur in all documents.
 
     Every task counts what it reads and passes its table on in strips; the sum
-    of the tables is as large as one of them.
+    of the tables is as large as one of them. Of some thousand documents read
+    together only what two of them share is counted. Most shingles occur once,
+    and would hide the frequent ones in their cells.
     """
     strip = CELLS // 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
-            for shingles in shingle_sets(batch["text"], size):
-                np.add.at(total, (shingles >> np.uint64(44)).astype(np.int64), 1)
+            found = np.sort(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch["text"], size)]))
+            same = np.append(found[1:] == found[:-1], False)
+            same[1:] |= same[:-1]
+            total += np.bincount((found[same] >> np.uint64(44)).astype(np.int64), minlength=CELLS)
         if total.any():
             yield pa.RecordBatch.from_pydict({"strip": pa.array(range(64), pa.int32()), "counts": [x.tobytes() for x in total.reshape(64, strip)]})
 
