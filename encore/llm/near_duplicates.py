@@ -8,14 +8,15 @@ a shingle among the first fifth of either. The steps are:
 1. Count shingles roughly, in a table of fixed size, to know the frequent ones.
 2. Collapse documents with equal sets, and sets with equal prefix and size.
 3. Bring together the groups that share a prefix shingle, under one of them.
-4. Fetch one text of each set there, compare the sets, and keep links that span
+4. Compare small samples of the sets there, and leave out what can't be similar.
+5. Fetch one text of each set left, compare the sets, and keep links that span
    each cluster.
-5. Join the links into components and name each by its smallest doc_id.
+6. Join the links into components and name each by its smallest doc_id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from encore.sources.tables import read_table
 
 #: Cells of the table of rough shingle counts: 4 MB, whatever the input's size.
 CELLS = 1 << 20
+#: A set's sample: so many of its least hashes, or all if it has fewer. Of similar sets' samples four fifths agree on
+#: average, and fewer than two fifths in less than one pair of ten billion; only those are left out.
+SAMPLE, SAMPLE_SHARE = 64, 0.4
 #: Texts, and characters of text, that are compared in one piece of a cluster. Larger clusters are compared piece by piece.
 PIECE_TEXTS = 1024
 PIECE_CHARS = 8_000_000
@@ -122,11 +126,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
             rows = []
             for shingles in shingle_sets(batch["text"], size):
                 n = len(shingles)
-                rows.append((n, set_key(shingles), set_key(order.value.prefix(shingles, percent)) ^ n) if n else (0, None, None))
-            counts, sets, groups = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n": pa.array(counts, pa.int64()), "set": pa.array(sets, pa.int64()), "prefix": pa.array(groups, pa.int64())})
+                sample = (shingles[:SAMPLE] >> np.uint64(20)).astype(np.uint32).tobytes()
+                rows.append((n, set_key(shingles), set_key(order.value.prefix(shingles, percent)) ^ n, sample) if n else (0, None, None, None))
+            counts, sets, groups, samples = zip(*rows, strict=True) if rows else ((), (), (), ())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n": pa.array(counts, pa.int64()), "set": pa.array(sets, pa.int64()), "prefix": pa.array(groups, pa.int64()), "sample": pa.array(samples, pa.binary())})
 
-    described = materialize(docs.mapInArrow(describe, "doc_id bigint, n bigint, set bigint, prefix bigint"))
+    described = materialize(docs.mapInArrow(describe, "doc_id bigint, n bigint, set bigint, prefix bigint, sample binary"))
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,10 +163,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     clusters = pairs.union(pairs.select("head", F.col("head").alias("prefix")).distinct())
 
     # one text for each set of shingles, wherever its group has come together with others
-    sets = described.where("doc_id is not null and set is not null").groupBy("prefix", "set", "n").agg(F.min("doc_id").alias("doc_id"))
+    sets = described.where("doc_id is not null and set is not null").groupBy("prefix", "set", "n", "sample").agg(F.min("doc_id").alias("doc_id"))
     alike = sets.groupBy("prefix").agg(F.count("*").alias("sets")).where("sets > 1").select(F.col("prefix").alias("head"), "prefix")
-    members = materialize(clusters.union(alike).distinct().join(sets, "prefix").select("head", "set", "n", "doc_id"))
-    links = compare_members(members, named, percent, size)
+    members = clusters.union(alike).distinct().join(sets, "prefix").select("head", "set", "n", "doc_id", "sample")
+    likely = materialize(likely_members(members))
+    links = compare_texts(likely, named, percent, size)
 
     found = components(links)
     rows = described.join(found, described.set == found.node, "left").select("doc_id", "n", F.coalesce("root", "set").alias("part"))
@@ -171,36 +177,84 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     )
 
 
-def compare_members(members: DataFrame, docs: DataFrame, percent: int, size: int) -> DataFrame:
-    """Links between the sets (``set`` numbers) brought together under one head.
+def in_pieces(members: DataFrame) -> DataFrame:
+    """Members of each ``head`` dealt into jobs of bounded size, such that every two of them meet in one.
 
-    Every head's members are dealt into pieces of bounded size, and each pair
-    of pieces is compared in one go. What comes out are not all links but
-    enough to connect whatever is linked.
+    A head's members are split into pieces by their set, and each pair of
+    pieces is a job. Most heads have one piece and so one job.
     """
     pieces = members.groupBy("head").agg((F.greatest(F.count("*") / PIECE_TEXTS, F.sum("n") * 7 / PIECE_CHARS) + 1).cast("int").alias("pieces"))
     dealt = members.join(pieces, "head").withColumn("piece", F.pmod(F.xxhash64("set"), F.col("pieces")).cast("int"))
-    others = F.transform(F.sequence(F.lit(0), F.col("pieces") - 1), lambda k: F.struct(F.least(k, "piece").alias("a"), F.greatest(k, "piece").alias("b")))
-    dealt = dealt.select("head", "set", "doc_id", "piece", F.explode(others).alias("pair"))
-    texts = dealt.join(docs, "doc_id").select(F.xxhash64("head", "pair").alias("job"), "set", "piece", "text")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("pieces") - 1), lambda k: F.struct(F.least(k, "piece").alias("a"), F.greatest(k, "piece").alias("b")))
+    return dealt.withColumn("pair", F.explode(pairs)).withColumn("job", F.xxhash64("head", "pair")).drop("pieces", "piece", "pair")
+
+
+def jobs_of(batches: Iterator[pa.RecordBatch], read: Callable[[pa.RecordBatch], Iterable[tuple]]) -> Iterator[list[list[tuple]]]:
+    """For each batch of rows sorted by job, the jobs that end in it, as lists of what ``read`` gives for each row."""
+    job, held = None, []
+    for batch in batches:
+        jobs, done = batch["job"].to_numpy(), []
+        for k, row in enumerate(read(batch)):
+            if jobs[k] != job:
+                done.append(held)
+                job, held = jobs[k], []
+            held.append(row)
+        yield done
+    yield [held]
+
+
+def likely_members(members: DataFrame) -> DataFrame:
+    """Members that may be similar to another one, by their samples, under the least set of those they are connected with.
+
+    The same texts often come together under several heads; here they become one cluster.
+    """
+
+    def read(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for name, n, doc, sample in zip(*(batch[x].to_pylist() for x in ("set", "n", "doc_id", "sample")), strict=True):
+            yield name, np.frombuffer(sample, np.uint32), n, doc
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for jobs in jobs_of(batches, read):
+            rows = set()
+            for held in jobs:
+                held = sorted({x[0]: x for x in held}.values(), key=lambda x: x[0])
+                if len(held) > 1:
+                    sizes = np.array([len(x[1]) for x in held])
+                    part = first_connected(shared_counts([x[1] for x in held]) >= SAMPLE_SHARE * np.minimum(sizes[:, None], sizes[None, :]))
+                    joined = np.bincount(part, minlength=len(held)) > 1
+                    rows |= {(held[k][0], name, n, doc) for k, (name, _, n, doc) in zip(part.tolist(), held, strict=True) if joined[k]}
+            yield pa.RecordBatch.from_pydict({x: pa.array(column, pa.int64()) for x, column in zip(("head", "set", "n", "doc_id"), zip(*rows, strict=True) if rows else [()] * 4, strict=True)})
+
+    dealt = in_pieces(members).select("job", "set", "n", "doc_id", "sample").repartition("job").sortWithinPartitions("job", "set")
+    return dealt.mapInArrow(choose, "head bigint, set bigint, n bigint, doc_id bigint").distinct()
+
+
+def compare_texts(members: DataFrame, docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """Links between the sets (``set`` numbers) under one head: not all, but enough to connect whatever is linked."""
+
+    def read(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return zip(batch["set"].to_pylist(), shingle_sets(batch["text"], size), strict=True)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        job, held = None, []
-        for batch in batches:
-            jobs, sets = batch["job"].to_numpy(), batch["set"].to_numpy()
-            found: list[tuple[int, int]] = []
-            for k, shingles in enumerate(shingle_sets(batch["text"], size)):
-                if jobs[k] != job:
-                    found += spanning_links(held, percent)
-                    job, held = jobs[k], []
-                held.append((int(sets[k]), shingles))
+        for jobs in jobs_of(batches, read):
+            found = [x for held in jobs for x in spanning_links(held, percent)]
             yield pa.RecordBatch.from_pydict({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
-        found = spanning_links(held, percent)
-        yield pa.RecordBatch.from_pydict({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
+    texts = in_pieces(members).select("job", "set", "doc_id").join(docs, "doc_id").select("job", "set", "text")
     return texts.repartition("job").sortWithinPartitions("job", "set").mapInArrow(link, "a bigint, b bigint")
 
 
+def first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row it is connected with, directly or not."""
+    part = np.arange(len(linked))
+    while True:
+        least = np.where(linked, part[None, :], len(part)).min(1)
+        least = least[least]
+        if (least == part).all():
+            return part
+        part = least
+
+
 def spanning_links(members: list[tuple[int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
     """Links that connect each set with the first one it is linked to, directly or not."""
     members = [(name, x) for name, x in dict(members).items() if len(x)]
@@ -209,13 +263,8 @@ def spanning_links(members: list[tuple[int, np.ndarray]], percent: int) -> list[
     sizes = np.array([len(x) for _, x in members])
     shared = shared_counts([x for _, x in members])
     linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-    part = np.arange(len(members))
-    while True:
-        least = np.where(linked, part[None, :], len(part)).min(1)
-        least = least[least]
-        if (least == part).all():
-            return [(members[i][0], members[k][0]) for i, k in enumerate(part.tolist()) if i != k]
-        part = least
+    part = first_connected(linked)
+    return [(members[i][0], members[k][0]) for i, k in enumerate(part.tolist()) if i != k]
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
