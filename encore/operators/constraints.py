@@ -4,9 +4,9 @@ Parquet tables accept any value, so the declared constraints are checked here.
 Widths count UTF-8 bytes (six 'é' are 12 bytes); NULL never breaks a width.
 
 :func:`enforce` checks inside the writing query itself: every constrained
-column is wrapped in ``raise_error`` on violation, so a bad row fails the
-write's tasks and the commit never happens, leaving the target unchanged, and
-the data is read once. :func:`violations` counts offending rows per rule in a
+column is tested in a filter that fails on the first violation, so a bad row
+fails the write's tasks and the commit never happens, leaving the target
+unchanged. A filter is evaluated whatever is read of its rows, even by a count. :func:`violations` counts offending rows per rule in a
 single aggregation.
 """
 
@@ -33,18 +33,20 @@ def enforce(df: DataFrame, schema: T.StructType, table: str, widths: dict[str, i
     """
     limits = _limits(schema, widths) if check_widths else {}
     required = set(not_null_columns(schema))
-    cols = []
+    messages = []
     for f in schema.fields:
         c = F.col(f.name)
-        checked = c
-        if f.name in limits:
-            msg = f"{table}.{f.name} exceeds {limits[f.name]} bytes"
-            checked = F.when(F.octet_length(c) > F.lit(limits[f.name]), F.raise_error(F.lit(msg)).cast(f.dataType)).otherwise(checked)
         if f.name in required:
-            msg = f"{table}.{f.name} is NULL but declared NOT NULL"
-            checked = F.when(c.isNull(), F.raise_error(F.lit(msg)).cast(f.dataType)).otherwise(checked)
-        cols.append(checked.alias(f.name))
-    return df.select(*cols)
+            messages.append(F.when(c.isNull(), F.lit(f"{table}.{f.name} is NULL but declared NOT NULL")))
+        if f.name in limits:
+            messages.append(F.when(F.octet_length(c) > F.lit(limits[f.name]), F.lit(f"{table}.{f.name} exceeds {limits[f.name]} bytes")))
+    rows = df.select(*schema.names)
+    if not messages:
+        return rows
+    broken = F.coalesce(*messages)
+    # The row number, never negative, keeps Spark from testing rows that filters below this one remove.
+    kept = F.when(F.monotonically_increasing_id() < 0, F.lit(False))
+    return rows.where(kept.when(broken.isNotNull(), F.raise_error(broken).cast("boolean")).otherwise(F.lit(True)))
 
 
 def violations(df: DataFrame, schema: T.StructType, table: str, widths: dict[str, int] | None = None) -> DataFrame:

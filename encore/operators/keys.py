@@ -1,18 +1,10 @@
 """Dense, deterministic surrogate keys without a single-task window.
 
-A global ``row_number()`` sends every row to one task. Instead rows are cut
-into buckets of one second of event time and a hash salt; each bucket is small
-whatever the data size. Ids are then
-
-    start + (rows of earlier days) + (rows of earlier buckets that day) + (position in bucket)
-
-The per-day table has one row per calendar day of the data, so it is bounded
-by the time span, not the row count, and is safe to broadcast. When the
-session has a checkpoint folder the same ids come from a single
-range-partitioned sort instead (:func:`_numbered_by_sort`). The per-bucket
-prefix sums are a window partitioned by day over at most ``86,400 * salts``
-small rows. Positions follow the row values, so ids do not depend on how the
-input happens to be partitioned, and a rerun gives the same ids.
+A global ``row_number()`` sends every row to one task. Instead the rows are
+sorted once over all tasks; a row's id is the number of rows in earlier
+partitions of that order plus its place in its own. Ids follow the rows'
+values, so they don't depend on how the input happens to be partitioned, and a
+rerun gives the same ids.
 """
 
 from __future__ import annotations
@@ -20,95 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.session import checkpoint_dir, materialize
-
-SECONDS_PER_DAY = 86400
-
-
-def with_surrogate_key(
-    df: DataFrame,
-    name: str,
-    time_col: str,
-    order_cols: list[str],
-    start: int | Column = 0,
-    salt: Column | None = None,
-    salts: int = 16,
-    method: str = "auto",
-) -> DataFrame:
-    """Add ``name`` holding ids ``start + 1 .. start + n``, unique and dense.
-
-    ``time_col`` is a timestamp (or epoch seconds) that spreads the rows; rows
-    with the same second are further split into ``salts`` buckets by ``salt``
-    (an integer column, taken modulo ``salts``; by default a hash of
-    ``order_cols``). Ids follow (second, salt bucket, ``order_cols`` ascending
-    with nulls first). ``start`` is usually the largest id already stored.
-    ``method`` is ``"buckets"``, ``"sort"`` (needs a checkpoint folder) or
-    ``"auto"`` (sort when a checkpoint folder is set); both give the same ids.
-    """
-    t = F.col(time_col)
-    dtype = dict(df.dtypes)[time_col]
-    if dtype == "timestamp_ntz":
-        seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
-    elif dtype == "timestamp":
-        seconds = F.unix_seconds(t)
-    else:
-        seconds = t.cast("bigint")
-    seconds = F.coalesce(seconds, F.lit(-1).cast("bigint"))
-    salt_value = F.xxhash64(*[F.col(c) for c in order_cols]) if salt is None else F.coalesce(salt.cast("bigint"), F.lit(0))
-    salt = F.pmod(salt_value, F.lit(salts))
-    if method == "sort" or (method == "auto" and checkpoint_dir(df.sparkSession)):
-        order = [seconds, salt] + [F.col(c).asc_nulls_first() for c in order_cols]
-        return _numbered_by_sort(df, name, order, start)
-    keyed = df.select(
-        "*",
-        F.floor(seconds / SECONDS_PER_DAY).alias("_sk_day"),
-        (seconds * salts + salt).alias("_sk_bucket"),
-    )
-    # One shuffle on the bucket key serves the counts, the offsets join and the ranking.
-    shuffled = keyed.repartition("_sk_day", "_sk_bucket")
-    counts = shuffled.groupBy("_sk_day", "_sk_bucket").agg(F.count(F.lit(1)).alias("_sk_n"))
-
-    day_totals = counts.groupBy("_sk_day").agg(F.sum("_sk_n").alias("_sk_day_n"))
-    # One row per calendar day in the data: bounded by the time span, so a single
-    # ordered window and a broadcast are safe here.
-    day_offsets = day_totals.select(
-        "_sk_day",
-        (F.sum("_sk_day_n").over(Window.orderBy("_sk_day").rowsBetween(Window.unboundedPreceding, -1))).alias("_sk_day_off"),
-    ).fillna(0, ["_sk_day_off"])
-    bucket_offsets = counts.select(
-        "_sk_day",
-        "_sk_bucket",
-        F.coalesce(
-            F.sum("_sk_n").over(Window.partitionBy("_sk_day").orderBy("_sk_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_sk_bucket_off"),
-    ).join(F.broadcast(day_offsets), "_sk_day")
-
-    in_bucket = Window.partitionBy("_sk_day", "_sk_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = shuffled.join(bucket_offsets, ["_sk_day", "_sk_bucket"]).withColumn(
-        name,
-        (start_col.cast("bigint") + F.col("_sk_day_off") + F.col("_sk_bucket_off") + F.row_number().over(in_bucket)).cast("bigint"),
-    )
-    return numbered.drop("_sk_day", "_sk_bucket", "_sk_day_off", "_sk_bucket_off")
+from encore.session import materialize
 
 
-def _numbered_by_sort(df: DataFrame, name: str, order: list[Column], start: int | Column) -> DataFrame:
-    """The same ids from one range-partitioned sort, for sessions with a checkpoint folder.
+def with_surrogate_key(df: DataFrame, name: str, order: list[Column | str], start: int | Column = 0) -> DataFrame:
+    """Add ``name`` holding ids ``start + 1 .. start + n``, unique and dense, in ``order`` (nulls first).
 
-    Range partitions are contiguous stretches of the global order, so a row's
-    id is the number of rows in earlier partitions plus its place in its own.
-    The partition tag and place are written to the checkpoint folder once, so
-    the per-partition counts and the rows are read from the same stored tags.
-    The counts table has one row per partition and is broadcast.
+    ``start`` is usually the largest id already stored. Rows equal in all of
+    ``order`` are numbered in any order. The sorted rows are written to the
+    checkpoint folder once, so the counts and the rows are read from the same
+    partitions; the table of counts has one row per partition and is broadcast.
     """
-    tagged = df.repartitionByRange(*order).sortWithinPartitions(*order).select(
-        "*", F.spark_partition_id().alias("_sk_p"), F.monotonically_increasing_id().alias("_sk_i"))
-    tagged = materialize(tagged)
-    parts = tagged.groupBy("_sk_p").agg(F.count(F.lit(1)).alias("_sk_n"), F.min("_sk_i").alias("_sk_first"))
-    offsets = parts.select("_sk_p", "_sk_first", F.coalesce(
-        F.sum("_sk_n").over(Window.orderBy("_sk_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_sk_off"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = tagged.join(F.broadcast(offsets), "_sk_p").withColumn(
-        name, (start_col.cast("bigint") + F.col("_sk_off") + F.col("_sk_i") - F.col("_sk_first") + 1).cast("bigint"))
-    return numbered.drop("_sk_p", "_sk_i", "_sk_first", "_sk_off")
+    keys = [F.col(x).asc_nulls_first() if isinstance(x, str) else x for x in order]
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = materialize(placed.select("*", F.spark_partition_id().alias("_key_part"), F.monotonically_increasing_id().alias("_key_place")))
+    parts = placed.groupBy("_key_part").agg(F.count("*").alias("_key_rows"), F.min("_key_place").alias("_key_first"))
+    earlier = F.sum("_key_rows").over(Window.orderBy("_key_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = parts.select("_key_part", "_key_first", F.coalesce(earlier, F.lit(0)).alias("_key_earlier"))
+    first = start if isinstance(start, Column) else F.lit(start)
+    number = first.cast("bigint") + F.col("_key_earlier") + F.col("_key_place") - F.col("_key_first") + 1
+    numbered = placed.join(F.broadcast(offsets), "_key_part").withColumn(name, number.cast("bigint"))
+    return numbered.drop("_key_part", "_key_place", "_key_first", "_key_earlier")

@@ -2,7 +2,7 @@
 
 A window partitioned by user alone puts a heavy user's whole history in one
 task. These operators partition by (key, chunk) instead, where ``chunk`` is a
-coarse time bucket that rises with the sort order (for example the minute of
+coarse time bucket that rises with the sort order (for example the hour of
 the event). Each slice is bounded by the key's event rate times the chunk
 width. Work that crosses a chunk boundary goes through a per-chunk summary
 table, which has one row per (key, chunk) and is therefore bounded by the time
@@ -83,9 +83,9 @@ def with_running_sum(
     )
 
 
-def minute_chunk(ts_millis: str = "ts") -> Column:
-    """Default chunk: the event's minute since the epoch."""
-    return F.floor(F.col(ts_millis) / F.lit(60000)).cast("bigint")
+def hour_chunk(ts_millis: str = "ts") -> Column:
+    """Default chunk: the event's hour since the epoch."""
+    return F.floor(F.col(ts_millis) / F.lit(3_600_000)).cast("bigint")
 
 
 def with_next(

@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.time import utc_date
+from encore.operators.keys import with_surrogate_key
 from encore.plans import star
 from encore.plans.events import known_user_events
 from encore.sources.tables import listen_log, staged_events, staged_songs
 
 CHURN_PAGE = "Cancel Confirmed"
+SEGMENT_PARTITIONS = 64
 FEATURES = [
     "events", "plays", "sessions", "active_days", "likes", "dislikes", "playlist_adds", "friend_adds",
     "adverts", "errors", "downgrade_visits", "upgrade_visits", "help_visits", "paid_share",
@@ -67,13 +69,26 @@ def _holdout(user_id: str = "user_id", share: int = 2):
     return F.pmod(F.xxhash64(F.col(user_id)), F.lit(10)) < share
 
 
+def churn_examples(log: DataFrame, label_days: int = 21) -> DataFrame:
+    """Features of each user before the log's last ``label_days``, and whether a cancellation followed in them.
+
+    Users who had cancelled before are left out. Nothing that happens in the
+    label period enters the features.
+    """
+    end = log.agg(F.max("ts")).first()[0] or 0
+    cut = end - label_days * 86_400_000
+    before = user_features(log.where(F.col("ts") < cut)).where("churned = 0").drop("churned")
+    gone = known_user_events(log.where((F.col("ts") >= cut) & (F.col("page") == CHURN_PAGE))).select("user_id").distinct()
+    return before.join(gone.withColumn("churned", F.lit(1.0)), "user_id", "left").fillna(0.0, ["churned"])
+
+
 def churn_prediction(log: DataFrame, reg: float = 0.01, max_iter: int = 50) -> DataFrame:
-    """Per user: churned label, whether it was held out of training, and the predicted churn probability.
+    """Per user of :func:`churn_examples`: churned label, whether it was held out of training, and the predicted churn probability.
 
     Churned users are rare, so training rows are weighted by the inverse share
     of their class.
     """
-    data = user_features(log).withColumn("held_out", _holdout())
+    data = churn_examples(log).withColumn("held_out", _holdout())
     train = data.where(~F.col("held_out"))
     rate = train.agg(F.avg("churned")).first()[0] or 0.0
     weight = F.when(F.col("churned") == 1.0, 0.5 / max(rate, 1e-9)).otherwise(0.5 / max(1.0 - rate, 1e-9))
@@ -93,39 +108,40 @@ def churn_prediction(log: DataFrame, reg: float = 0.01, max_iter: int = 50) -> D
 
 
 def listener_segments(log: DataFrame, k: int = 4, max_iter: int = 30, seed: int = 7) -> DataFrame:
-    """Per user: a listening segment from k-means on scaled, log-damped activity features."""
+    """Per user: a listening segment from k-means on scaled, log-damped activity features.
+
+    Segments are numbered by their users' mean plays, fewest first.
+    """
     data = user_features(log)
     damped = data.select("user_id", *[F.log1p(F.col(c)).alias(c) for c in FEATURES])
-    # k-means initialisation samples per partition; a layout fixed by the data keeps the segments repeatable.
-    slots = log.sparkSession.sparkContext.defaultParallelism
-    damped = damped.repartition(slots, "user_id").sortWithinPartitions("user_id")
+    # k-means chooses its first centres partition by partition; the same layout everywhere keeps the segments repeatable.
+    damped = damped.repartition(SEGMENT_PARTITIONS, "user_id").sortWithinPartitions("user_id")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, maxIter=max_iter, seed=seed),
     ])
     model = pipe.fit(damped)
-    seg = model.transform(damped).select("user_id", F.col("segment").cast("int"))
-    return seg.join(data.select("user_id", "plays", "sessions", "active_days", "paid_share"), "user_id")
+    seg = model.transform(damped).select("user_id", "segment")
+    seg = seg.join(data.select("user_id", "plays", "sessions", "active_days", "paid_share"), "user_id")
+    # k rows
+    order = seg.groupBy("segment").agg(F.avg("plays").alias("mean")).select("segment", (F.row_number().over(Window.orderBy("mean", "segment")) - 1).alias("number"))
+    return seg.join(F.broadcast(order), "segment").select("user_id", F.col("number").alias("segment"), "plays", "sessions", "active_days", "paid_share")
 
 
 def song_recommendations(songplays: DataFrame, song: DataFrame, k: int = 10, rank: int = 16, seed: int = 11) -> DataFrame:
     """Per user: the ``k`` highest-scored catalog songs the user has not played, ranked 1..k.
 
-    Song ids get dense integer indices from a distributed sort and ``zipWithIndex``.
+    Song ids get dense integer indices from a distributed sort.
     ALS is asked for ``k`` plus the largest number of distinct songs any user
     played, so after removing played songs every user still has ``k`` (when
     the catalog holds that many unplayed songs): the cut is exact.
     """
-    spark = songplays.sparkSession
     plays = songplays.where(F.col("sp_song_id").isNotNull()).select(
         F.col("sp_user_id").cast("int").alias("user_id"), F.col("sp_song_id").alias("song_id"))
     counts = plays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
     catalog = song.where(F.col("song_id").isNotNull()).select("song_id").distinct()
-    # Sorted first, so a recomputed index assigns the same numbers.
-    ordered = catalog.orderBy("song_id").rdd.map(lambda r: r[0])
-    index = spark.createDataFrame(ordered.zipWithIndex(), "song_id string, item long").select(
-        "song_id", F.col("item").cast("int").alias("item"))
+    index = with_surrogate_key(catalog, "item", ["song_id"], -1).select("song_id", F.col("item").cast("int").alias("item"))
     ratings = counts.join(index, "song_id")
     als = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank, maxIter=10,
               regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop", nonnegative=True)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import rtrim_spaces, user_id_int
-from encore.operators.ordered import minute_chunk, with_previous, with_running_sum
+from encore.operators.ordered import hour_chunk, with_previous, with_running_sum
 from encore.operators.pairs import pair_counts
 from encore.operators.totals import share
 from encore.plans import star
@@ -48,10 +48,10 @@ def sessionize_by_gap(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     ev = known_user_events(log, distinct=True).where(F.col("user_id").isNotNull())
     per_ts = ev.groupBy("user_id", "ts").agg(
         F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("page") == "NextSong", 1)).alias("plays"))
-    prev = with_previous(per_ts, ["user_id"], ["ts"], ["ts"], minute_chunk("ts"))
+    prev = with_previous(per_ts, ["user_id"], ["ts"], ["ts"], hour_chunk("ts"))
     flagged = prev.withColumn(
         "_new", F.when(~F.col("has_prev") | ((F.col("ts") - F.col("prev_ts")) > F.lit(gap_ms)), 1).otherwise(0))
-    numbered = with_running_sum(flagged, ["user_id"], ["ts"], "_new", minute_chunk("ts"), "visit_no")
+    numbered = with_running_sum(flagged, ["user_id"], ["ts"], "_new", hour_chunk("ts"), "visit_no")
     return numbered.groupBy("user_id", F.col("visit_no").cast("int").alias("visit_no")).agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
         F.sum("events").cast("bigint").alias("events"), F.sum("plays").cast("bigint").alias("plays"))
@@ -62,7 +62,7 @@ def next_song_transitions(log: DataFrame) -> DataFrame:
     plays = unique_plays(log).select("sessionId", "ts", "itemInSession",
                                      rtrim_spaces("song").alias("t_song"), rtrim_spaces("artist").alias("t_artist"))
     order = ["ts", "itemInSession", "t_song", "t_artist"]
-    prev = with_previous(plays, ["sessionId"], order, ["t_song", "t_artist"], minute_chunk("ts"))
+    prev = with_previous(plays, ["sessionId"], order, ["t_song", "t_artist"], hour_chunk("ts"))
     return prev.where(F.col("has_prev")).groupBy(
         F.col("prev_t_song").alias("from_song"), F.col("prev_t_artist").alias("from_artist"),
         F.col("t_song").alias("to_song"), F.col("t_artist").alias("to_artist"),

@@ -4,20 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators.constraints import enforce, violations
+from encore.operators.constraints import violations
 from encore.schemas import LOGDATA, SONGS
 from encore.sources.tables import staged_events, staged_songs
 
 
-def run_enforce_schema(spark: SparkSession, root: str) -> DataFrame:
-    """The delivered events checked against the events staging constraints.
-
-    Evaluating the result fails, naming a column, if any row breaks a NOT NULL
-    or byte-width rule; otherwise it is every row unchanged.
-    """
-    return enforce(staged_events(spark, root), LOGDATA, "logdata")
-
-
 def run_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Violating rows per (table, column, rule) of both staging tables."""
     return violations(staged_events(spark, root), LOGDATA, "logdata").unionByName(

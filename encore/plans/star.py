@@ -64,6 +64,11 @@ def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def fact_order() -> list[Column | str]:
+    """The order in which fact rows are numbered."""
+    return ["sp_start_time", F.pmod(F.coalesce("sp_session_id", F.lit(0)), F.lit(16)), *FACT_KEY]
+
+
 def _fact_user_id(user_id: Column) -> Column:
     # Every play needs an integer id; a blank one is refused like any other non-integer.
     parsed = strict_user_id_int(user_id, "songplays")
@@ -73,17 +78,13 @@ def _fact_user_id(user_id: Column) -> Column:
     return blank_fails.cast("string")
 
 
-def songplays(events: DataFrame, catalog: DataFrame, start: int | Column = 0, salts: int = 16) -> DataFrame:
+def songplays(events: DataFrame, catalog: DataFrame, start: int | Column = 0) -> DataFrame:
     """The fact table: distinct plays numbered ``start + 1 ..`` by :func:`with_surrogate_key`.
 
-    Numbering buckets are (second, session id modulo ``salts``), so the ids
-    follow (second, session bucket, the eight fact columns) and a rerun on the
-    same rows gives the same ids.
+    Ids follow time, then the last digits of the session id, then the eight
+    fact columns, so a rerun on the same rows gives the same ids.
     """
-    rows = songplay_rows(events, catalog)
-    numbered = with_surrogate_key(
-        rows, "sp_songplay_id", "sp_start_time", FACT_KEY, start=start, salt=F.col("sp_session_id"), salts=salts
-    )
+    numbered = with_surrogate_key(songplay_rows(events, catalog), "sp_songplay_id", fact_order(), start)
     return numbered.select("sp_songplay_id", *FACT_KEY)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.text import rtrim_spaces, user_id_int
 from encore.functions.time import from_epoch_millis, iso_week, iso_year, utc_date
-from encore.operators.ordered import minute_chunk, with_next, with_previous
+from encore.operators.ordered import hour_chunk, with_next, with_previous
 from encore.operators.totals import share
 from encore.plans import star
 from encore.plans.events import known_user_events
@@ -70,7 +70,7 @@ def _level_starts(log: DataFrame) -> DataFrame:
     ev = known_user_events(log).where(F.col("user_id").isNotNull()).select(
         "user_id", *_EVENT_ORDER, "level").distinct()
     order = [*_EVENT_ORDER, "level"]
-    prev = with_previous(ev, ["user_id"], order, ["level"], minute_chunk("ts"))
+    prev = with_previous(ev, ["user_id"], order, ["level"], hour_chunk("ts"))
     return prev.where(~F.col("has_prev") | ~F.col("level").eqNullSafe(F.col("prev_level")))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,37 +23,37 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "encor
     )
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
-
-
-def scratch_location(spark: SparkSession, name: str) -> str:
-    """A new folder name for a job's own output, under the shared checkpoint folder.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate data that the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to the catalog's warehouse folder, which is shared storage on a
-    cluster as well. The folder is not created here.
+    Where it is not set, a local session gets a temporary folder of its own. On
+    a cluster that would be a folder no other machine sees, so there it has to
+    be set.
     """
-    import uuid
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        folder = tempfile.mkdtemp(prefix="encore-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
 
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+def scratch_location(spark: SparkSession, name: str) -> str:
+    """A new folder name for a job's own output, under the shared checkpoint folder. It is not created here."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by writing it to the session's checkpoint folder, when one is set.
+    """Cut the lineage of ``df`` by writing it to the shared checkpoint folder.
 
     Used where a plan would otherwise compute the same expensive rows several
-    times. Without a checkpoint folder the rows are left to be recomputed.
+    times. The files outlive lost executors.
     """
-    if checkpoint_dir(df.sparkSession):
-        if not df.sparkSession.sparkContext.getCheckpointDir():
-            df.sparkSession.sparkContext.setCheckpointDir(checkpoint_dir(df.sparkSession))
-        return df.checkpoint(eager=True)
-    return df
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 class session_setting:

@@ -57,8 +57,10 @@ def _typed(e: Column, kind: Column, dtype: T.DataType) -> tuple[Column, Column]:
         return F.try_variant_get(e, "$", "double"), present & ~numeric
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         target = "bigint" if isinstance(dtype, T.LongType) else "int"
-        exact = F.try_variant_get(e, "$", "decimal(38,9)")
-        integral = kind.rlike(_INTEGRAL) | (numeric & (exact == F.floor(exact)))
+        # Decimals are kept exactly, so their text shows any fraction; a double is tested as it is.
+        number = F.try_variant_get(e, "$", "double")
+        whole = F.when(kind.startswith("DECIMAL"), ~F.try_variant_get(e, "$", "string").rlike(r"\.0*[1-9]")).otherwise(number == F.floor(number))
+        integral = kind.rlike(_INTEGRAL) | (numeric & whole)
         value = F.when(integral, F.try_variant_get(e, "$", target))
         return value, present & (~integral | value.isNull())
     raise TypeError(f"unsupported column type {dtype.simpleString()}")

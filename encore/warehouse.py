@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.constraints import enforce
-from encore.plans import answers, star
+from encore.plans import answers, delivery, star, users
 from encore.plans.listening import daily_plays
 from encore.schemas import EVENT_COLUMNS, LOGDATA, SONGS, STAR_TABLES, TABLES, ddl
 from encore.sources import files, loaders
 from encore.session import dynamic_partition_overwrite
 from encore.sources.json_records import accepted
+from encore.sources.tables import staged_events, staged_songs
 
 QUARANTINE_EVENTS = T.StructType([
     T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -245,25 +246,30 @@ class Warehouse:
         New users are inserted; for known users the first and last times widen
         and the profile follows whichever event is latest by (ts, sessionId,
         itemInSession), so a late row older than the stored latest event
-        changes no profile field. The merged table is written as a new version
-        and then swapped in by name.
+        changes no profile field.
+
+        The merged rows are written as a new version of the table, which counts
+        once Spark has put it into the catalog; only then the older ones are
+        dropped. So a stop at any moment leaves a complete version, and merging
+        the same delivery again changes nothing.
         """
+        versions = self._versions(table)
         incoming = current_users_with_key(day_rows)
-        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
-            stored = self.table(table)
-            both = stored.unionByName(incoming)
-        else:
-            both = incoming
+        both = self.table(versions[-1]).unionByName(incoming) if versions else incoming
         merged = both.groupBy("user_id").agg(
             F.max("_latest").alias("_latest"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-        nxt = table + "_next"
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(nxt)}")
-        merged.write.format("parquet").saveAsTable(self.name(nxt))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {self.name(nxt)} RENAME TO {self.name(table)}")
+        number = int(versions[-1].split("_v")[-1].split("_")[0]) + 1 if versions else 1
+        merged.write.format("parquet").saveAsTable(self.name(f"{table}_v{number:09d}_{uuid.uuid4().hex[:8]}"))
+        for old in versions:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(old)}")
+
+    def _versions(self, table: str) -> list[str]:
+        """Stored versions of a table, oldest first."""
+        found = self.spark.catalog.listTables(self.database, f"{table}_v*")
+        return sorted(x.name for x in found if not x.isTemporary)
 
     def current_users(self, table: str = "users_current") -> DataFrame:
-        t = self.table(table)
+        t = self.table(self._versions(table)[-1])
         return t.select("user_id", F.col("_latest.firstName").alias("first_name"), F.col("_latest.lastName").alias("last_name"),
                         F.col("_latest.gender").alias("gender"), F.col("_latest.level").alias("level"), "first_ts", "last_ts")
 
@@ -340,19 +346,72 @@ def current_users_with_key(rows: DataFrame) -> DataFrame:
 
 def run_build_star(spark: SparkSession, root: str) -> DataFrame:
     """Stage the delivered event log and catalog records, then build the star: (table_name, rows_written)."""
-    from encore.sources.tables import staged_events, staged_songs
-
     wh = Warehouse.scratch(spark)
     wh.create()
     wh.append_staging(staged_events(spark, root), staged_songs(spark, root))
     return wh.build_star()
 
 
+def stored(df: DataFrame, table: str, schema: T.StructType | None = None, check_widths: bool = False) -> DataFrame:
+    """``df`` written as a table of a new database, its constraints checked, and read back."""
+    wh = Warehouse.scratch(df.sparkSession, check_widths=check_widths)
+    wh.create({table: schema or TABLES.get(table) or df.schema})
+    wh.append(table, df, schema or TABLES.get(table) or df.schema)
+    return wh.table(table)
+
+
+def run_fact_songplays(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the fact table."""
+    return stored(answers.run_fact_songplays(spark, root), "songplays")
+
+
+def run_dim_users(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the user dimension."""
+    return stored(answers.run_dim_users(spark, root), "users")
+
+
+def run_dim_song(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the song dimension."""
+    return stored(answers.run_dim_song(spark, root), "song")
+
+
+def run_dim_artist(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the artist dimension."""
+    return stored(answers.run_dim_artist(spark, root), "artist")
+
+
+def run_dim_time(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the time dimension."""
+    return stored(answers.run_dim_time(spark, root), "time")
+
+
+def run_enforce_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Store the delivered events in a staging table with all its constraints.
+
+    One row that breaks a NOT NULL or byte-width rule fails the write, naming
+    the column, and nothing is stored.
+    """
+    return stored(staged_events(spark, root), "logdata", check_widths=True)
+
+
+def run_quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
+    """Store the refused lines of the delivered raw event log in a quarantine table."""
+    return stored(loaders.run_quarantine_bad_records(spark, root), "quarantine_events", QUARANTINE_EVENTS)
+
+
+def run_deduplicate_events(spark: SparkSession, root: str) -> DataFrame:
+    """Store the distinct delivered events with how often each was delivered."""
+    return stored(delivery.run_deduplicate_events(spark, root), "distinct_events")
+
+
+def run_user_level_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store each user's free and paid periods."""
+    return stored(users.run_user_level_history(spark, root), "user_level_history")
+
+
 def run_export_songplays_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Export the fact rows by play date to a new folder: (day, rows)."""
     from encore.session import scratch_location
-    from encore.sources.tables import staged_events, staged_songs
-
     wh = Warehouse.scratch(spark)
     facts = star.songplays(staged_events(spark, root), staged_songs(spark, root))
     return wh.export_songplays_by_day(facts, scratch_location(spark, "songplays-by-day"))

@@ -50,28 +50,14 @@ ROWS = st.lists(
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=ROWS, start=st.integers(min_value=0, max_value=1000))
-def test_dense_ids_follow_second_bucket_and_values(spark, rows, start):
+def test_dense_ids_follow_the_values(spark, rows, start):
     base = dt.datetime(2025, 12, 1)
     data = [(base + dt.timedelta(seconds=s), k, v) for s, k, v in rows]
     df = spark.createDataFrame(data, "t timestamp_ntz, k int, v string")
-    got = sorted((r.sp_id, r.t, r.k, r.v) for r in with_surrogate_key(df, "sp_id", "t", ["t", "k", "v"], start=start,
-                                                                       salt=F.col("k"), salts=4).collect())
-    # plain-Python statement of the order: second, salt bucket, then the values with NULLs first
+    got = sorted((r.sp_id, r.t, r.k, r.v) for r in with_surrogate_key(df, "sp_id", ["t", "k", "v"], start).collect())
+    # plain-Python statement of the order: the values with NULLs first
     def key(r):
         t, k, v = r
-        return (t, (k or 0) % 4, (k is not None, k if k is not None else 0), (v is not None, (v or "").encode()))
+        return (t, (k is not None, k if k is not None else 0), (v is not None, (v or "").encode()))
     want = [(start + i + 1, *r) for i, r in enumerate(sorted(data, key=key))]
     assert got == want
-
-
-def test_sort_and_bucket_numbering_agree(spark, sf001):
-    import tempfile
-
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="encore-ckpt-"))
-    rows = star.songplay_rows(staged_events(spark, sf001), staged_songs(spark, sf001))
-    by_buckets = with_surrogate_key(rows, "id", "sp_start_time", star.FACT_KEY, start=5, salt=F.col("sp_session_id"), method="buckets")
-    by_sort = with_surrogate_key(rows, "id", "sp_start_time", star.FACT_KEY, start=5, salt=F.col("sp_session_id"), method="sort")
-    assert by_sort.count() == by_buckets.count()
-    assert by_sort.exceptAll(by_buckets).count() == 0 and by_buckets.exceptAll(by_sort).count() == 0
-    assert by_sort.agg(F.min("id"), F.max("id")).first() == (6, 5 + by_sort.count())

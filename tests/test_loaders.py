@@ -155,9 +155,9 @@ def test_enforce_passes_clean_rows_and_names_the_column(spark):
     # six composed e-acute characters: 6 characters but 12 bytes, over the 10-byte limit
     wide = spark.createDataFrame([tuple(("é" * 6) if f.name == "lastName" else EVENT[f.name] for f in LOGDATA.fields)], open_schema)
     with pytest.raises(Exception, match="lastName"):
-        enforce(wide, LOGDATA, "logdata").collect()
+        enforce(wide, LOGDATA, "logdata").count()
     no_level = spark.createDataFrame([tuple(None if f.name == "level" else EVENT[f.name] for f in LOGDATA.fields)], open_schema)
     with pytest.raises(Exception, match="level"):
-        enforce(no_level, LOGDATA, "logdata").collect()
+        enforce(no_level, LOGDATA, "logdata").select("ts").collect()
     v = {(r.column_name, r.rule): r.violations for r in violations(wide.unionByName(no_level), LOGDATA, "logdata").collect()}
     assert v == {("lastName", "max_bytes"): 1, ("level", "not_null"): 1}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from encore.plans import models, star
+from encore.schemas import LOGDATA
 from encore.sources.tables import listen_log, staged_events, staged_songs
 
 
@@ -15,14 +16,27 @@ def _auc(rows):
     return wins / (len(pos) * len(neg))
 
 
-def test_churn_scores_every_user_and_ranks_better_than_chance(spark, sf001):
+def test_churn_scores_every_user_before_the_label_period(spark, sf001):
     out = models.run_churn_prediction(spark, sf001)
-    feats = models.user_features(listen_log(spark, sf001))
-    assert out.count() == feats.count()
-    rows = [(r.churned, r.churn_probability) for r in out.collect()]
-    assert all(0.0 <= p <= 1.0 for _, p in rows)
-    assert any(y == 1 for y, _ in rows)
-    assert _auc(rows) > 0.6
+    assert out.count() == models.churn_examples(listen_log(spark, sf001)).count()
+    rows = out.collect()
+    assert all(0.0 <= r.churn_probability <= 1.0 for r in rows) and any(r.churned for r in rows)
+
+
+def test_churn_of_held_out_users_is_learned(spark):
+    """A log made up here, in which those who cancel in the last days disliked many songs before."""
+    day, rows = 86_400_000, []
+    for user in range(1, 301):
+        leaves = user % 3 == 0
+        pages = ["NextSong"] * (10 + user % 7) + ["Dislike"] * (4 * leaves + user % 4)
+        rows += [(str(user), "free", page, user, k, k * day) for k, page in enumerate(pages)]
+        rows += [(str(user), "free", "Cancel Confirmed" if leaves else "Home", user, 99, 60 * day + user)]
+    log = spark.createDataFrame(rows, "userId string, level string, page string, sessionId bigint, itemInSession bigint, ts bigint")
+    for field in LOGDATA.fields:
+        if field.name not in log.columns:
+            log = log.withColumn(field.name, F.lit(None).cast(field.dataType))
+    held = [(r.churned, r.churn_probability) for r in models.churn_prediction(log).collect() if r.held_out]
+    assert len(held) > 30 and _auc(held) > 0.8
 
 
 def test_segments_cover_users_and_repeat(spark, sf001):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same
+from encore import warehouse
 from encore.plans import catalog as C
 from encore.plans import delivery as D
 from encore.plans import sessions as S
@@ -33,7 +34,7 @@ def test_enforce_schema_refuses_delivered_log(spark, sf001):
     from encore.plans import staging
 
     with pytest.raises(Exception, match="logdata[.]"):
-        staging.run_enforce_schema(spark, sf001).collect()
+        warehouse.run_enforce_schema(spark, sf001).count()
 
 
 def test_pair_counts_across_many_blocks(spark, sf001):

@@ -132,3 +132,31 @@ def test_full_refresh_is_repeatable(spark, wh):
     first, second = snapshot(), snapshot()
     assert first == second
     assert first[0][0] == (1, 1, "Alpha") and first[2] == 1
+
+
+def test_a_stopped_user_merge_keeps_the_stored_users(spark, sf0001, monkeypatch):
+    log = listen_log(spark, sf0001)
+    early, late = log.where("ts < 1767000000000"), log.where("ts >= 1767000000000")
+    wh, whole = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    whole.merge_users(early)
+    whole.merge_users(late)
+    wh.merge_users(early)
+    known = wh.current_users().count()
+    assert known > 0
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # stopped before the new version is in the catalog, and again before the old one is dropped
+    with monkeypatch.context() as m:
+        m.setattr(type(early.write), "saveAsTable", stop)
+        with pytest.raises(RuntimeError):
+            wh.merge_users(late)
+    assert wh.current_users().count() == known
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "sql", stop)
+        with pytest.raises(RuntimeError):
+            wh.merge_users(late)
+    wh.merge_users(late)
+    got, want = wh.current_users(), whole.current_users()
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
