@@ -24,8 +24,8 @@ from encore.sources.tables import read_table
 #: Longest piece, and longest word, in bytes. A longer word is scored in parts.
 PIECE_BYTES = 10
 WORD_BYTES = 48
-#: Words whose scores a worker remembers; this bounds its memory, not the result.
-REMEMBERED = 700_000
+#: Words whose scores a worker remembers, and words scored together; these bound its memory, not the result.
+REMEMBERED, TOGETHER = 400_000, 4096
 #: ASCII characters other than letters separate words.
 NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 UNKNOWN = "und"
@@ -105,7 +105,8 @@ class LanguageModel:
             new[at < len(self.hash)] = self.hash[at[at < len(self.hash)]] != hashes[at < len(self.hash)]
             if new.any():
                 raw = data.tobytes()
-                scores = self.word_scores([raw[a:b] for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)])
+                fresh = [raw[a:b] for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)]
+                scores = np.concatenate([self.word_scores(fresh[k : k + TOGETHER]) for k in range(0, len(fresh), TOGETHER)])
                 self.hash, self.score = np.insert(self.hash, at[new], hashes[new]), np.insert(self.score, at[new], scores, 0)
             sums = np.zeros((len(which) + 1, len(self.languages)))
             np.cumsum(self.score[np.searchsorted(self.hash, hashes)[which]], 0, out=sums[1:])

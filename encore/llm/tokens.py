@@ -23,8 +23,8 @@ from encore.sources.tables import read_table
 #: Split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text encoded together, and distinct pieces remembered. They bound a worker's memory, not the result.
-TOGETHER_BYTES = 2 << 20
-REMEMBERED = 1_500_000
+TOGETHER_BYTES = 1 << 20
+REMEMBERED = 700_000
 
 
 def rank_file(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> str:
