@@ -16,9 +16,14 @@ from encore.session import scratch_location
 from encore.sources.tables import read_table
 
 
+#: Rows that Spark hands to Python at once. Documents are long, and its default of 10,000 would hold too much text in memory.
+ROWS_AT_ONCE = 1000
+
+
 def with_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in which a language was found."""
-    return language.keep_identified(docs, tokens.rank_file("byte_bpe_multi_50k.tiktoken"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)  # for all stages, in which this one comes first
+    return language.keep_identified(docs, tokens.rank_file())
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,9 +43,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and the text decoded from them."""
-    ranks = tokens.rank_file()
-    ids = docs.select("doc_id", "lang", "source", tokens.encode("text", ranks).alias("token_ids"))
-    return ids.withColumn("text", tokens.decode("token_ids", ranks).cast("string")).withColumn("n_tokens", F.size("token_ids"))
+    found = docs.select("doc_id", "lang", "source", tokens.encode_and_decode("text", tokens.rank_file()).alias("found"))
+    return found.select("doc_id", "lang", "source", "found.token_ids", F.size("found.token_ids").alias("n_tokens"), F.col("found.decoded").cast("string").alias("text"))
 
 
 STAGES = [

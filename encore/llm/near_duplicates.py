@@ -30,6 +30,8 @@ from encore.sources.tables import read_table
 
 #: Cells of the table of rough shingle counts: 4 MB, whatever the input's size.
 CELLS = 1 << 20
+#: Shingles among which those that occur twice are looked for and counted.
+COUNTED_TOGETHER = 4_000_000
 #: A set's sample: so many of its least hashes, or all if it has fewer. Of similar sets' samples four fifths agree on
 #: average, and fewer than two fifths in less than one pair of ten billion; only those are left out.
 SAMPLE, SAMPLE_SHARE = 64, 0.4
@@ -76,18 +78,28 @@ def rough_counts(docs: DataFrame, size: int) -> np.ndarray:
 
     Every task counts what it reads and passes its table on in strips; the sum
     of the tables is as large as one of them. Of some thousand documents read
-    together only what two of them share is counted. Most shingles occur once,
+    one after another only what two of them share is counted. Most shingles occur once,
     and would hide the frequent ones in their cells.
     """
     strip = CELLS // 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
+        held: list[np.ndarray] = []
+
+        def count_shared() -> None:
+            found = np.sort(np.concatenate([np.zeros(0, np.uint64), *held]))
+            same = np.zeros(len(found), bool)
+            same[1:] = found[1:] == found[:-1]
+            same[:-1] |= same[1:]
+            np.add(total, np.bincount((found[same] >> np.uint64(44)).astype(np.int64), minlength=CELLS), out=total)
+            held.clear()
+
         for batch in batches:
-            found = np.sort(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch["text"], size)]))
-            same = np.append(found[1:] == found[:-1], False)
-            same[1:] |= same[:-1]
-            total += np.bincount((found[same] >> np.uint64(44)).astype(np.int64), minlength=CELLS)
+            held.append(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch["text"], size)]))
+            if sum(map(len, held)) >= COUNTED_TOGETHER:
+                count_shared()
+        count_shared()
         if total.any():
             yield pa.RecordBatch.from_pydict({"strip": pa.array(range(64), pa.int32()), "counts": [x.tobytes() for x in total.reshape(64, strip)]})
 

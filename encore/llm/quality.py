@@ -21,10 +21,10 @@ from encore.sources.tables import read_table
 
 #: Features of a text, each as a whole number from a small range.
 FEATURES = {
-    "symbols": "least(floor(10 * n_symbols / n_words), 20)",
-    "repeats": "floor(10 * n_repeat_words / n_words)",
-    "passing": "floor(10 * kept_words / n_words)",
-    "letters": "least(floor(word_chars / n_words), 20)",
+    "symbols": "least(floor(10 * n_symbols / nullif(n_words, 0)), 20)",
+    "repeats": "floor(10 * n_repeat_words / nullif(n_words, 0))",
+    "passing": "floor(10 * kept_words / nullif(n_words, 0))",
+    "letters": "least(floor(word_chars / nullif(n_words, 0)), 20)",
     "doubles": "least(n_dup_lines, 5)",
     "length": "least(floor(log2(n_words + 1)), 20)",
 }

@@ -4,7 +4,7 @@ A sparse suffix array over all texts. Of the suffixes that start at each word,
 only those at minimisers are retained: places whose next ten words have the
 least hash in some window. The window is chosen so that every passage of fifty
 words holds one, and equal passages hold equal ones. The suffixes are sorted,
-neighbours from different documents are compared, and each match is extended to
+neighbours from different documents are compared, and matches are extended to
 the right and to the left, word by word.
 
 Suffixes whose first ten words occur in one text only are left out before the
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.llm.words import find_words, merge_spans, text_slices, window_hashes
+from encore.llm.words import find_words, merge_spans, mix, power_tables, text_slices, window_hashes
 from encore.session import materialize
 from encore.sources.tables import read_table
 
@@ -56,41 +56,36 @@ def texts_with_words(texts: pa.Array, least: int) -> Iterator[tuple[int, np.ndar
             yield row + k, words.hash[words.first[k] : words.first[k + 1]]
 
 
-def matching(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words in a row are equal, from the first on; 0 stands for no word."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(1), differ.argmax(1), a.shape[1])
-
-
 def compare_neighbours(seed: np.ndarray, doc: np.ndarray, context: np.ndarray, right: int, least: int) -> np.ndarray:
-    """Extent of each suffix's best matches, to the left and right of where it begins.
+    """How far to the left and right of where each suffix begins a repeated passage reaches.
 
-    Rows come sorted by seed and context. Each is compared with the nearest row
-    above and below from another document and with the row of the smallest
-    doc_id. The first two columns are for any match of ``least`` words, the
-    others for matches with a smaller doc_id; 0 and 0 mean none.
+    The suffixes are extended to the left word by word. At each step they are
+    sorted by their next ``least`` words, so that equal ones are neighbours.
+    The first two columns are for passages that another document has, the
+    others for those that one with a smaller doc_id has; 0 and 0 mean none.
     """
-    n = len(seed)
-    row = np.arange(n)
-    group = np.r_[True, seed[1:] != seed[:-1]]
-    run = np.flatnonzero(group | np.r_[True, doc[1:] != doc[:-1]])
-    of_run = np.repeat(np.arange(len(run)), np.diff(np.append(run, n)))
-    group_start = np.flatnonzero(group)
-    of_group = np.cumsum(group) - 1
-    first_doc = np.lexsort((doc, seed_rank := of_group))[group_start][seed_rank]
-    out = np.zeros((n, 4), np.int64)
-    for other in (run[of_run] - 1, np.append(run, n)[of_run + 1], first_doc):
-        ok = (other >= 0) & (other < n)
-        ok[ok] = (seed[other[ok]] == seed[ok]) & (doc[other[ok]] != doc[ok])
-        mine, theirs = context[ok], context[other[ok]]
-        ahead, behind = matching(mine[:, :right], theirs[:, :right]), matching(mine[:, right:], theirs[:, right:])
-        long = ahead + behind >= least
-        at, ahead, behind, other = row[ok][long], ahead[long], behind[long], other[ok][long]
-        later = doc[other] < doc[at]
-        out[at, 0] = np.maximum(out[at, 0], behind)
-        out[at, 1] = np.maximum(out[at, 1], ahead)
-        out[at[later], 2] = np.maximum(out[at[later], 2], behind[later])
-        out[at[later], 3] = np.maximum(out[at[later], 3], ahead[later])
+    back = context.shape[1] - right
+    words = np.concatenate([context[:, right:][:, ::-1], context[:, :right]], 1).astype(np.uint64)
+    powers, inverses = power_tables(words.shape[1])
+    sums, absent = np.zeros((len(words), words.shape[1] + 1), np.uint64), np.zeros((len(words), words.shape[1] + 1), np.int16)
+    np.cumsum(words * powers[: words.shape[1]], 1, out=sums[:, 1:])
+    np.cumsum(words == 0, 1, out=absent[:, 1:])
+    out = np.zeros((len(seed), 4), np.int64)
+    for start in range(least - right + 1, back + 1):
+        rows = np.flatnonzero(absent[:, start + least] == absent[:, start])  # a 0 stands for no word
+        if not len(rows):
+            continue
+        passage = mix((sums[rows, start + least] - sums[rows, start]) * inverses[start]) + seed[rows].view(np.uint64)
+        order = np.lexsort((doc[rows], passage))
+        rows, passage = rows[order], passage[order]
+        first = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
+        size = np.diff(np.append(first, len(rows)))
+        names = doc[rows]
+        smallest, largest = np.repeat(names[first], size), np.repeat(names[first + size - 1], size)
+        for column, found in ((0, smallest != largest), (2, smallest < names)):
+            at = rows[found]
+            out[at, column] = np.maximum(out[at, column], back - start)
+            out[at, column + 1] = start + least - back  # grows with each step
     return out
 
 

@@ -154,14 +154,30 @@ def decode(ids: Column | str, ranks: str, pattern: str = PATTERN) -> Column:
     return bytes_of(ids)
 
 
+def encode_and_decode(text: Column | str, ranks: str, pattern: str = PATTERN) -> Column:
+    """Struct of a text's ``token_ids`` and the bytes ``decoded`` from them, in one pass through Python.
+
+    Two column functions in a row would keep two Python processes for each task.
+    """
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids, sizes = piece_encoder(ranks, pattern).encode(texts)
+        ends = np.r_[0, np.cumsum(sizes)]
+        decode_bytes = load_encoding(ranks, pattern).decode_bytes
+        decoded = pa.array((decode_bytes(ids[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)), pa.binary())
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), decoded], ["token_ids", "decoded"])
+
+    return both.asNondeterministic()(text)
+
+
 def encoded_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """Per document its ``token_ids`` and the bytes decoded from them (``decoded``).
 
     A null text has no ids and decodes to no bytes. Repeated rows give repeated
     rows; other columns of ``docs`` are not read.
     """
-    ids = docs.select("doc_id", encode("text", ranks).alias("token_ids"))
-    return ids.select("doc_id", "token_ids", decode("token_ids", ranks).alias("decoded"))
+    return docs.select("doc_id", encode_and_decode("text", ranks).alias("found")).select("doc_id", "found.*")
 
 
 def run_token_digests(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base, and of its inverse, modulo 2**64, for exponents 0 to n."""
     global _powers, _inverses
     if len(_powers) <= n:
@@ -101,7 +101,7 @@ def lower_table() -> np.ndarray:
 
 def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of bytes ``data[start:end]``, equal for equal runs."""
-    powers, inverses = _power_tables(len(data))
+    powers, inverses = power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
     return mix((sums[end] - sums[start]) * inverses[start])

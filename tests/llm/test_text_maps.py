@@ -146,7 +146,8 @@ def test_lines_are_judged_one_by_one(spark):
     row = cleaning.judged_documents(frame(spark, [text])).first()
     assert row.clean == f"{good}\nAnother good line."
     assert row.base_failed and not row.kept
-    long = "\n".join(f"Sentence number {k} says nothing like the one before it, {k * 7} times." for k in range(20))
+    draw = random.Random(2)
+    long = "\n".join(" ".join(f"word{draw.randrange(5000)}" for _ in range(12)) + "." for _ in range(20))
     row = cleaning.judged_documents(frame(spark, [long])).first()
     assert row.kept and row.clean == long
 
