@@ -93,11 +93,11 @@ def plain_repeats(rows, least):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_repeated_passages_are_those_of_all_windows(spark, seed):
+@pytest.mark.parametrize(("seed", "together"), [(1, 1 << 15), (2, 1 << 15), (3, 4), (4, 12)])
+def test_repeated_passages_are_those_of_all_windows(spark, seed, together):
     rows = corpus(seed)
     want = plain_repeats(rows, 50)
-    found = {r.doc_id: (r.repeated, r.redundant) for r in repeats.repeated_passages(frame(spark, rows)).collect()}
+    found = {r.doc_id: (r.repeated, r.redundant) for r in repeats.repeated_passages(frame(spark, rows), together=together).collect()}
     assert {k: v[0] for k, v in found.items()} == {k: v[0] for k, v in want.items()}
     # what is redundant is only ever a passage that an earlier document has too
     for name, (_, redundant) in found.items():
