@@ -250,7 +250,8 @@ def united(spans: Column | str) -> Column:
     def unite(rows: pa.Array) -> pa.Array:
         return pa.array([merge_spans((x["begin"], x["end"]) for x in row if x["end"] > x["begin"]) for row in rows.to_pylist()], pa.list_(pa.int32()))
 
-    return unite(spans)
+    # not deterministic in name only: a filter on the result then doesn't run it a second time, in further Python processes
+    return unite.asNondeterministic()(spans)
 
 
 def cut_words(text: Column | str, spans: Column | str) -> Column:
