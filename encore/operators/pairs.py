@@ -10,7 +10,8 @@ computed in blocks instead:
   cannot reach the threshold) and the rest are numbered densely;
 * items are cut into blocks of ``item_block`` and groups into hash buckets of
   about ``group_block`` groups;
-* each incidence is sent to the block pairs its item block takes part in, and
+* each incidence is sent to the pairs of its item block with the blocks its
+  group has items in, and
   each (group bucket, item block, item block) task multiplies two small dense
   matrices with numpy and emits only the nonzero entries of its partial C;
 * Spark sums the partial entries of each pair over the group buckets.
@@ -30,6 +31,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.keys import with_surrogate_key
+
 # The block product runs on Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -68,20 +71,19 @@ def pair_counts(incidence: DataFrame, group: str, item: str, min_count: int,
     inc = incidence.select(F.col(group).alias("_g"), F.col(item).alias("_item")).distinct()
     support = inc.groupBy("_item").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_count)
     items = support.select("_item")
-    # Dense item numbers from a distributed sort, so a recomputation numbers them the same way.
-    ordered = items.orderBy("_item").rdd.map(lambda r: r[0])
-    index = spark.createDataFrame(ordered.zipWithIndex(), "_item string, _ix long")
+    index = with_surrogate_key(items, "_ix", ["_item"], -1)
     n_items = index.count()
     if n_items < 2:
         return spark.createDataFrame([], "item_a string, item_b string, together long")
     n_groups = inc.select("_g").distinct().count()
-    blocks = math.ceil(n_items / item_block)
     buckets = max(1, math.ceil(n_groups / group_block))
 
     keyed = inc.join(index, "_item").select(
         "_g", "_ix", F.floor(F.col("_ix") / F.lit(item_block)).cast("int").alias("_ib"),
         F.pmod(F.xxhash64("_g"), F.lit(buckets)).alias("_gb"))
-    spread = keyed.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_ob")).select(
+    # A group's rows go only to pairs of blocks that the group has items in.
+    used = keyed.select("_g", F.col("_ib").alias("_ob")).distinct()
+    spread = keyed.join(used, "_g").select(
         "_g", "_ix", "_ib", "_gb", F.least("_ib", "_ob").alias("_lo"), F.greatest("_ib", "_ob").alias("_hi"))
     partial = spread.groupBy("_gb", "_lo", "_hi").applyInPandas(_block_product(item_block), "a long, b long, n long")
     totals = partial.groupBy("a", "b").agg(F.sum("n").alias("together")).where(F.col("together") >= min_count)

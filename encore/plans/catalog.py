@@ -41,7 +41,8 @@ def catalog_match_report(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Played (song, artist) pairs the catalog cannot match, with plays, listeners and a near-miss flag."""
-    plays = _play_keys(log)
+    plays = _play_keys(log).groupBy("song", "artist", "length", "_ks", "_ka", "_kl", user_id_int("userId").alias("_user")).agg(
+        F.count(F.lit(1)).alias("_n"))
     keys = _catalog_keys(catalog).select("_ks", "_ka", "_kl").distinct()
     unmatched = plays.join(keys, ["_ks", "_ka", "_kl"], "left_anti")
     names = _catalog_keys(catalog).select("_ks", "_ka").distinct().withColumn("_named", F.lit(True))
@@ -49,8 +50,8 @@ def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     # Unmatched with the same names means the catalog's duration differs from the played length.
     near = F.coalesce(F.col("_named"), F.lit(False)) & F.col("length").isNotNull()
     return flagged.groupBy("song", "artist").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.countDistinct(user_id_int("userId")).alias("listeners"),
+        F.sum("_n").alias("plays"),
+        F.countDistinct("_user").alias("listeners"),
         F.bool_or(near).alias("near_miss"),
     )
 

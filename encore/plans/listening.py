@@ -70,20 +70,24 @@ def daily_plays(log: DataFrame) -> DataFrame:
 
 def daily_active_users(log: DataFrame) -> DataFrame:
     """Distinct identified users per UTC day, and those seen on each plan."""
-    ev = known_user_events(log)
-    return ev.groupBy(utc_date("ts").alias("day")).agg(
-        F.countDistinct("user_id").alias("active_users"),
-        F.countDistinct(F.when(F.col("level") == "paid", F.col("user_id"))).alias("paid_users"),
-        F.countDistinct(F.when(F.col("level") == "free", F.col("user_id"))).alias("free_users"),
+    # One row per user and day first, so that no event is copied for each of the distinct counts.
+    seen = known_user_events(log).groupBy(utc_date("ts").alias("day"), "user_id").agg(
+        F.bool_or(F.col("level") == "paid").alias("paid"), F.bool_or(F.col("level") == "free").alias("free"))
+    return seen.groupBy("day").agg(
+        F.count("user_id").alias("active_users"),
+        F.count_if(F.col("paid") & F.col("user_id").isNotNull()).alias("paid_users"),
+        F.count_if(F.col("free") & F.col("user_id").isNotNull()).alias("free_users"),
     )
 
 
 def weekly_active_users(log: DataFrame) -> DataFrame:
     """Distinct active and listening users per ISO week (with its ISO year)."""
     ev = known_user_events(log).withColumn("_d", utc_date("ts"))
-    return ev.groupBy(iso_year(F.col("_d")).alias("iso_year"), iso_week(F.col("_d")).alias("week")).agg(
-        F.countDistinct("user_id").alias("active_users"),
-        F.countDistinct(F.when(F.col("page") == "NextSong", F.col("user_id"))).alias("listening_users"),
+    seen = ev.groupBy(iso_year(F.col("_d")).alias("iso_year"), iso_week(F.col("_d")).alias("week"), "user_id").agg(
+        F.bool_or(F.col("page") == "NextSong").alias("listened"))
+    return seen.groupBy("iso_year", "week").agg(
+        F.count("user_id").alias("active_users"),
+        F.count_if(F.col("listened") & F.col("user_id").isNotNull()).alias("listening_users"),
     )
 
 

@@ -14,6 +14,8 @@ not features, so the label does not leak into the model.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -27,6 +29,7 @@ from encore.functions.time import utc_date
 from encore.operators.keys import with_surrogate_key
 from encore.plans import star
 from encore.plans.events import known_user_events
+from encore.session import materialize
 from encore.sources.tables import listen_log, staged_events, staged_songs
 
 CHURN_PAGE = "Cancel Confirmed"
@@ -133,9 +136,11 @@ def song_recommendations(songplays: DataFrame, song: DataFrame, k: int = 10, ran
     """Per user: the ``k`` highest-scored catalog songs the user has not played, ranked 1..k.
 
     Song ids get dense integer indices from a distributed sort.
-    ALS is asked for ``k`` plus the largest number of distinct songs any user
-    played, so after removing played songs every user still has ``k`` (when
-    the catalog holds that many unplayed songs): the cut is exact.
+    Users are taken in classes by how many distinct songs they played, each
+    class up to twice as many as the one before. ALS is asked for ``k`` plus the
+    most that anyone in the class played, so after removing played songs every
+    user still has ``k`` (when the catalog holds that many unplayed songs): the
+    cut is exact, and one heavy listener doesn't lengthen everybody's list.
     """
     plays = songplays.where(F.col("sp_song_id").isNotNull()).select(
         F.col("sp_user_id").cast("int").alias("user_id"), F.col("sp_song_id").alias("song_id"))
@@ -146,9 +151,11 @@ def song_recommendations(songplays: DataFrame, song: DataFrame, k: int = 10, ran
     als = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank, maxIter=10,
               regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop", nonnegative=True)
     model = als.fit(ratings)
-    most_played = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_played)).select("user_id", F.posexplode("recommendations").alias("pos", "rec"))
-    recs = recs.select("user_id", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
+    played = materialize(counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("class", F.ceil(F.log2("n")).cast("int")))
+    classes = played.groupBy("class").agg(F.max("n").alias("most")).orderBy("class").collect()  # one row for each power of two
+    lists = [model.recommendForUserSubset(played.where(F.col("class") == c["class"]).select("user_id"), k + c["most"]) for c in classes]
+    recs = reduce(DataFrame.union, lists) if lists else model.recommendForAllUsers(k)
+    recs = recs.select("user_id", F.explode("recommendations").alias("rec")).select("user_id", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
     unplayed = recs.join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item"))
     top = unplayed.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

@@ -17,6 +17,7 @@ from encore.operators.ordered import hour_chunk, with_next, with_previous
 from encore.operators.totals import share
 from encore.plans import star
 from encore.plans.events import known_user_events
+from encore.schemas import EVENT_COLUMNS
 from encore.sources.tables import listen_log, staged_events, staged_songs
 
 _EVENT_ORDER = ["ts", "sessionId", "itemInSession"]
@@ -96,12 +97,12 @@ def level_changes_per_day(log: DataFrame) -> DataFrame:
 
 def churned_users(log: DataFrame) -> DataFrame:
     """Users who confirmed a cancellation: when, on which plan, plays before and events after."""
-    ev = known_user_events(log, distinct=True).where(F.col("user_id").isNotNull())
-    cancels = ev.where(F.col("page") == "Cancel Confirmed").groupBy("user_id").agg(
+    cancels = known_user_events(log.where(F.col("page") == "Cancel Confirmed")).where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.min(F.struct("ts", "level")).alias("_c"))
     cancels = cancels.select("user_id", F.col("_c.ts").alias("cancel_ts"), F.col("_c.level").alias("level"))
-    # One row per churned user on the right; AQE splits a heavy user's rows on the left if skewed.
-    j = ev.select("user_id", "ts", "page").join(cancels.select("user_id", "cancel_ts"), "user_id")
+    # Few users cancel, so their events are picked before repeats are removed.
+    theirs = known_user_events(log).join(cancels.select("user_id", "cancel_ts"), "user_id")
+    j = theirs.select(*EVENT_COLUMNS, "user_id", "cancel_ts").distinct()
     counts = j.groupBy("user_id").agg(
         F.count(F.when((F.col("page") == "NextSong") & (F.col("ts") < F.col("cancel_ts")), 1)).alias("plays_before"),
         F.count(F.when(F.col("ts") > F.col("cancel_ts"), 1)).alias("events_after"),

@@ -21,9 +21,12 @@ def _path_part(path: str) -> str:
     return re.sub(_SCHEME, "", path).rstrip("/")
 
 
+def _escaped(path: str) -> str:
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def _glob(root: str, prefix: str) -> str:
-    escaped = re.sub(r"([\[\]{}*?\\])", r"\\\1", prefix)
-    return f"{root.rstrip('/')}/{escaped}*"
+    return f"{root.rstrip('/')}/{_escaped(prefix)}*"
 
 
 def relative_path(file_path: Column, root: str) -> Column:
@@ -44,16 +47,19 @@ def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     return df.select(relative_path(F.col("uri"), root).alias("file_path")).where(F.col("file_path").startswith(prefix))
 
 
-def read_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, prefix: str, only: list[str] | None = None) -> DataFrame:
     """Every line of every file under the prefix: (file_path, line_no from 1, line).
 
+    ``only`` lists relative paths of files; no other file is opened then.
+
     Line numbers are computed without reading a whole file into one task: each
     file split keeps its lines in read order (``monotonically_increasing_id``
     within the split), and a split's first line number is one plus the number
     of lines in the earlier splits of the same file. The per-split table has
     one row per split, so it is small next to the lines.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").text(_glob(root, prefix))
+    paths = _glob(root, prefix) if only is None else [f"{root.rstrip('/')}/{_escaped(x)}" for x in only]
+    raw = (spark.read.option("recursiveFileLookup", "true").text(paths)
            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_uri"),
                    F.col("_metadata.file_block_start").alias("_blk"), F.monotonically_increasing_id().alias("_mid")))
     raw = raw.withColumn("_pos", F.row_number().over(Window.partitionBy("_uri", "_blk").orderBy("_mid")))

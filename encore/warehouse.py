@@ -212,7 +212,7 @@ class Warehouse:
             if max_batches is not None and batches >= max_batches:
                 break
             chunk = todo[i:i + files_per_batch]
-            lines = files.read_lines(self.spark, root, prefix).where(F.col("file_path").isin(chunk))
+            lines = files.read_lines(self.spark, root, prefix, only=chunk)
             parsed = loaders.parse_event_lines(lines, jsonpaths)
             rows = parsed.where(F.col("reason").isNull()).select("file_path", *EVENT_COLUMNS)
             self.append("logdata_by_file", rows, LOGDATA_BY_FILE)
