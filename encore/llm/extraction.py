@@ -8,6 +8,7 @@ summed: the main text begins where the sums surge and ends where they dive.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 import numpy as np
@@ -27,7 +28,9 @@ ASIDE = frozenset("nav header footer aside form menu button select dialog fields
 BLOCKS = frozenset(
     "address article blockquote body br caption center dd details div dl dt figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Words of class, id and role attributes that mark such parts as well.
+#: Elements that never have content.
+EMPTY = frozenset("area br col embed hr img input link meta param source track wbr".split())
+#: Words of class, id and role attributes that mark such parts as well, unless the main text is in them.
 MARKED = re.compile(
     r"""(?<![^\s"'_=-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|replies|nav\w*|menu\w*|breadcrumbs?|sidebar|side-bar|widgets?"""
     r"""|header|masthead|footer|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|pagination|pager|search|complementary|contentinfo)(?![^\s"'_-])""",
@@ -45,6 +48,8 @@ def page_lines(html: str) -> list[tuple[str, bool, int]]:
     A part that holds no main text becomes one empty line.
     """
     tags = list(MARKUP.finditer(html))
+    ends, texts = part_ends(tags), text_sizes(html, tags)
+    stories = first_stories(tags, ends)
     lines: list[tuple[str, bool, int]] = []
     held: list[str] = []
     linked = articles = at = k = 0
@@ -66,10 +71,13 @@ def page_lines(html: str) -> list[tuple[str, bool, int]]:
             break
         tag = tags[k]
         at, name, closes = tag.end(), (tag[3] or "").lower(), bool(tag[2])
-        if not closes and name and (name in ASIDE or tag[4] and name not in ("html", "body") and any(map(MARKED.search, NAMED.findall(tag[4])))):
+        marked = not closes and tag[4] and name not in ("html", "body") and name not in EMPTY and any(map(MARKED.search, NAMED.findall(tag[4])))
+        if marked:  # the words also stand on what surrounds the main text, such as a layout with a sidebar
+            marked = not any(k <= x < ends[k] for x in stories) and 2 * (texts[ends[k]] - texts[k]) <= texts[-1]
+        if not closes and name in ASIDE or marked:
             flush()
             lines.append(("", articles > 0, 0))
-            k = part_end(tags, k, name)
+            k = ends[k]
             at = tags[k].end() if k < len(tags) and tags[k][2] else tags[k].start() if k < len(tags) else len(html)
             k += k < len(tags) and bool(tags[k][2])
             continue
@@ -84,15 +92,42 @@ def page_lines(html: str) -> list[tuple[str, bool, int]]:
     return lines
 
 
-def part_end(tags: list[re.Match], k: int, name: str) -> int:
-    """Number of the tag that closes the element opened by tag ``k``. One that is never closed ends where an article begins, or at once."""
-    depth = 0
-    for i in range(k, len(tags)):
-        if (tags[i][3] or "").lower() == name:
-            depth += -1 if tags[i][2] else 1
-            if not depth:
-                return i
-    return next((i for i in range(k + 1, len(tags)) if not tags[i][2] and (tags[i][3] or "").lower() in ("article", "main")), k + 1)
+def part_ends(tags: list[re.Match]) -> list[int]:
+    """For each opening tag, the number of the tag that closes its element. One that is never closed ends where an article begins, or at once."""
+    ends, opened = [0] * len(tags), defaultdict(list)
+    for k, tag in enumerate(tags):
+        name = (tag[3] or "").lower()
+        if not tag[2]:
+            opened[name].append(k)
+        elif opened[name]:
+            ends[opened[name].pop()] = k
+    article = 0
+    for k in range(len(tags) - 1, -1, -1):
+        ends[k] = ends[k] or article or k + 1
+        if not tags[k][2] and (tags[k][3] or "").lower() in ("article", "main"):
+            article = k
+    return ends
+
+
+def first_stories(tags: list[re.Match], ends: list[int]) -> list[int]:
+    """Numbers of the tags that open the page's first main element and the first article in it, or in the page if it has no main element."""
+    found, k = [], 0
+    while k < len(tags):
+        name = (tags[k][3] or "").lower() if not tags[k][2] else ""
+        if name in ("article", "main"):
+            found.append((name, k))
+        k = ends[k] if name in ASIDE else k + 1
+    mains = [k for name, k in found if name == "main"][:1]
+    return mains + [k for name, k in found if name == "article" and all(x < k < ends[x] for x in mains)][:1]
+
+
+def text_sizes(html: str, tags: list[re.Match]) -> list[int]:
+    """Characters of text before each tag, and in the whole page."""
+    sizes, at = [0], 0
+    for tag in tags:
+        sizes.append(sizes[-1] + len(html[at : tag.start()].strip()))
+        at = tag.end()
+    return [*sizes[1:], sizes[-1] + len(html[at:].strip())]
 
 
 def main_text(html: str | None) -> str:

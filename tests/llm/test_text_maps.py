@@ -173,6 +173,22 @@ def test_main_text_without_an_article_element():
     assert text.startswith("Title Some words") and text.endswith("story.") and "One" not in text and "Two" not in text
 
 
+def test_main_text_inside_marked_elements():
+    """Layout wrappers and articles whose class names a sidebar or comments keep the story; real sidebars still go."""
+    story = "".join(f"<p>{'Some words of the story. ' * 5}</p>" for _ in range(4))
+    words = " ".join(["Some words of the story."] * 20)
+    side = "<div class='sidebar'><p>Other things</p></div>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><main class='content'><article class='post comments-open'>{story}</article></main>{side}</div>",
+        f"<div class='has-sidebar'><article><p>Short.</p></article>{side}</div>",
+        f"<div class='has-sidebar'><div>{story}</div>{side}</div>",
+        f"<div class='related'><article><p>Other</p></article></div><main class='has-sidebar'>{story}</main>",
+        "<aside><article><p>Other</p></article></aside><div class='has-sidebar'><article><p>Short.</p></article></div><div>Some words of another part</div>",
+        f"<article><img class='share-icon'>{story}</article><article class='related'><p>Other</p></article>",
+    ):
+        assert extraction.main_text(page) == ("Short." if "Short" in page else words)
+
+
 def test_articles_of_the_given_pages(spark, sf0001):
     import html
 
