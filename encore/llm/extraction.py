@@ -144,6 +144,9 @@ def main_text(html: str | None) -> str:
     begin, end = surges[0], surges[-1] + WINDOW
     while not inside and begin and sizes[begin - 1]:  # a heading before the surge
         begin -= 1
+    unbroken = not inside and sizes[surges[-1] : end].all()
+    while unbroken and end < len(sizes) and sizes[end]:  # short lines that close the text
+        end += 1
     return " ".join(text for (text, _, _), size in zip(lines[begin:end], sizes[begin:end].tolist(), strict=True) if size)
 
 

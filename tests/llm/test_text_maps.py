@@ -189,6 +189,13 @@ def test_main_text_inside_marked_elements():
         assert extraction.main_text(page) == ("Short." if "Short" in page else words)
 
 
+def test_main_text_keeps_short_lines_at_its_end():
+    story = "".join(f"<p>{'Some words of the story. ' * 5}</p>" for _ in range(4))
+    closing = [f"Line {k}" for k in range(9)]
+    page = f"<div>{story}{''.join(f'<p>{x}</p>' for x in closing)}</div><div class='menu'>a</div>" + "<p>Other</p>" * 5
+    assert extraction.main_text(page).endswith("story. " + " ".join(closing))
+
+
 def test_articles_of_the_given_pages(spark, sf0001):
     import html
 
