@@ -14,6 +14,7 @@ not features, so the label does not leak into the model.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml import Pipeline
@@ -39,6 +40,8 @@ FEATURES = [
     "adverts", "errors", "downgrade_visits", "upgrade_visits", "help_visits", "paid_share",
     "listening_hours", "span_days", "plays_per_session",
 ]
+#: A user seen all the time has a span as long as the log, so up to its end longer than in any example to learn from.
+CHURN_FEATURES = [x for x in FEATURES if x != "span_days"]
 
 
 def user_features(log: DataFrame) -> DataFrame:
@@ -75,39 +78,45 @@ def _holdout(user_id: str = "user_id", share: int = 2):
 def churn_examples(log: DataFrame, label_days: int = 21) -> DataFrame:
     """Features of each user before the log's last ``label_days``, and whether a cancellation followed in them.
 
-    Users who had cancelled before are left out. Nothing that happens in the
-    label period enters the features.
+    Of a log shorter than twice that, the second half takes their place. Users
+    who had cancelled before are left out. Nothing that happens in the label
+    period enters the features.
     """
-    end = log.agg(F.max("ts")).first()[0] or 0
-    cut = end - label_days * 86_400_000
+    first, last = log.agg(F.min("ts"), F.max("ts")).first()
+    cut = max((last or 0) - label_days * 86_400_000, ((first or 0) + (last or 0)) // 2)
     before = user_features(log.where(F.col("ts") < cut)).where("churned = 0").drop("churned")
     gone = known_user_events(log.where((F.col("ts") >= cut) & (F.col("page") == CHURN_PAGE))).select("user_id").distinct()
     return before.join(gone.withColumn("churned", F.lit(1.0)), "user_id", "left").fillna(0.0, ["churned"])
 
 
-def churn_prediction(log: DataFrame, reg: float = 0.01, max_iter: int = 50) -> DataFrame:
-    """Per user of :func:`churn_examples`: churned label, whether it was held out of training, and the predicted churn probability.
+def churn_scorer(examples: DataFrame, reg: float = 0.01, max_iter: int = 50) -> Callable[[DataFrame], DataFrame]:
+    """Learn from the users of :func:`churn_examples` that are not held out; the result adds ``churn_probability`` to rows of features.
 
     Churned users are rare, so training rows are weighted by the inverse share
-    of their class.
+    of their class. Where all or none churned, everyone gets that share.
     """
-    data = churn_examples(log).withColumn("held_out", _holdout())
-    train = data.where(~F.col("held_out"))
+    train = examples.where(~_holdout())
     rate = train.agg(F.avg("churned")).first()[0] or 0.0
-    weight = F.when(F.col("churned") == 1.0, 0.5 / max(rate, 1e-9)).otherwise(0.5 / max(1.0 - rate, 1e-9))
-    train = train.withColumn("w", weight)
+    if rate in (0.0, 1.0):
+        return lambda users: users.withColumn("churn_probability", F.lit(rate))
+    weight = F.when(F.col("churned") == 1.0, 0.5 / rate).otherwise(0.5 / (1.0 - rate))
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw"),
+        VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="churned", weightCol="w", regParam=reg, maxIter=max_iter),
     ])
-    if rate in (0.0, 1.0):
-        return data.select("user_id", F.col("churned").cast("int").alias("churned"), "held_out",
-                           F.lit(rate).alias("churn_probability"))
-    model = pipe.fit(train)
-    scored = model.transform(data)
-    return scored.select("user_id", F.col("churned").cast("int").alias("churned"), "held_out",
-                         F.element_at(vector_to_array(F.col("probability")), 2).alias("churn_probability"))
+    model = pipe.fit(train.withColumn("w", weight))
+    return lambda users: model.transform(users).withColumn("churn_probability", F.element_at(vector_to_array(F.col("probability")), 2))
+
+
+def churn_prediction(log: DataFrame, reg: float = 0.01, max_iter: int = 50) -> DataFrame:
+    """Per user of the log: whether they cancelled in it, whether they were held out of training, and the predicted churn probability.
+
+    The model learns from :func:`churn_examples`; every user is then scored by
+    what they did up to the end of the log.
+    """
+    score = churn_scorer(churn_examples(log), reg, max_iter)
+    return score(user_features(log)).select("user_id", F.col("churned").cast("int").alias("churned"), _holdout().alias("held_out"), "churn_probability")
 
 
 def listener_segments(log: DataFrame, k: int = 4, max_iter: int = 30, seed: int = 7) -> DataFrame:

@@ -16,11 +16,14 @@ def _auc(rows):
     return wins / (len(pos) * len(neg))
 
 
-def test_churn_scores_every_user_before_the_label_period(spark, sf001):
-    out = models.run_churn_prediction(spark, sf001)
-    assert out.count() == models.churn_examples(listen_log(spark, sf001)).count()
-    rows = out.collect()
-    assert all(0.0 <= r.churn_probability <= 1.0 for r in rows) and any(r.churned for r in rows)
+def test_churn_scores_every_user(spark, sf001):
+    log = listen_log(spark, sf001)
+    last = log.agg(F.max("ts")).first()[0]
+    for part in (log, log.where(F.col("ts") > last - 10 * 86_400_000)):  # the second is shorter than the label period
+        rows = models.churn_prediction(part).collect()
+        assert {r.user_id for r in rows} == {r.user_id for r in models.user_features(part).select("user_id").collect()}
+        assert len(rows) == len({r.user_id for r in rows})
+        assert all(0.0 <= r.churn_probability <= 1.0 for r in rows) and any(r.churned for r in rows)
 
 
 def test_churn_of_held_out_users_is_learned(spark):
