@@ -174,9 +174,14 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
 
 
 def keep_identified(docs: DataFrame, ranks: str) -> DataFrame:
-    """The rows of ``docs``, all columns kept, whose text is in some language."""
+    """The rows of ``docs``, all columns kept, whose text is in some language.
+
+    Where no language could be learned, these are all texts with a letter.
+    """
     found = "language_of_text"
     model = learn_languages(docs.where(~held_out()), ranks)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.withColumn(found, identify("text", model)).where(F.col(found).lang != UNKNOWN).drop(found)
 
 

@@ -53,6 +53,15 @@ def test_language_of_odd_texts(spark):
     assert language.keep_identified(docs, rank_file(MULTI)).columns == docs.columns
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    made = [(1, "the cat", None), (2, "ça", None), (3, None, None), (4, "12 !?", None), (5, "", None), (6, "1\nпривет", None)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in language.keep_identified(docs, rank_file(MULTI)).collect()} == {1, 2, 6}
+    out = next(k for k in range(100) if spark.range(k, k + 1).select(language.held_out("id")).first()[0])
+    docs = spark.createDataFrame([(out, "the cat", "en"), (out, "42", "en")], docs.schema)
+    assert [r.text for r in language.keep_identified(docs, rank_file(MULTI)).collect()] == ["the cat"]
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
     out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
