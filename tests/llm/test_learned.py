@@ -67,7 +67,17 @@ def test_quality_of_held_out_documents(spark, sf001):
     out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     rows = quality.scored_documents(docs, labels.where(~out)).join(labels.where(out), "doc_id").collect()
     assert len(rows) > 80
-    assert np.mean([r.kept == (r.quality == 1) for r in rows]) > 0.93
+    assert np.mean([r.kept == (r.quality == 1 and r.toxic != 1) for r in rows]) > 0.93
+    assert np.mean([r.kept == (r.quality == 1) for r in rows if r.toxic != 1]) > 0.93
+    assert np.mean([not r.kept for r in rows if r.toxic == 1]) > 0.7
+
+
+def test_toxic_documents_in_plain_prose_are_bad(spark):
+    """Documents made up here; the toxic ones differ from the others by one word only, and are labelled as of good quality."""
+    text = "This is document {} about the {} weather of the day.\nIt has some plain words and ends well."
+    docs = spark.createDataFrame([(k, text.format(k, "Nasty" if k % 4 == 0 else "sunny"), "s", "en") for k in range(400)], "doc_id bigint, text string, source string, lang string")
+    labels = docs.where("doc_id < 200").selectExpr("doc_id", "1 as quality", "int(doc_id % 4 = 0) as toxic")
+    assert all(r.kept == (r.doc_id % 4 != 0) for r in quality.scored_documents(docs, labels).collect())
 
 
 def test_sites_with_few_labels_stay_near_the_prior(spark):
