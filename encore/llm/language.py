@@ -21,9 +21,9 @@ from encore.llm.tokens import load_encoding, piece_encoder, rank_file
 from encore.llm.words import find_words, run_hashes, text_slices
 from encore.sources.tables import read_table
 
-#: Longest piece, and longest word, in bytes. A longer word is scored in parts.
-PIECE_BYTES = 10
+#: Longest word in bytes; a longer one is scored in parts. A piece may be as long as a word and the blank before it.
 WORD_BYTES = 48
+PIECE_BYTES = WORD_BYTES + 1
 #: Words whose scores a worker remembers, and words scored together; these bound its memory, not the result.
 REMEMBERED, TOGETHER = 400_000, 4096
 #: ASCII characters other than letters separate words.
@@ -69,21 +69,24 @@ class LanguageModel:
         data = np.frombuffer(b"".join(words[k] for k in order), np.uint8)
         start = np.cumsum(sizes) - sizes
         place = np.arange(len(data)) - np.repeat(start, sizes)  # of a byte in its word
-        ending = np.full((PIECE_BYTES + 1, len(data)), len(self.share) - 1, np.int32)  # piece of a length that ends at a byte
-        for length in range(1, PIECE_BYTES + 1):
+        ending: dict[int, np.ndarray] = {}  # for each length that occurs, the piece that ends at a byte
+        for length in range(1, min(PIECE_BYTES, int(sizes[0])) + 1):
             at = np.flatnonzero(place >= length - 1)
             found = run_hashes(data, at - length + 1, at + 1)
             likely = present[(found >> np.uint64(42)).astype(np.int64)]
             at, found = at[likely], found[likely]
             rank = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
             real = hashes[rank] == found
-            ending[length, at[real]] = ids[rank[real]]
+            if real.any():
+                ending[length] = np.full(len(data), len(self.share) - 1, np.int32)
+                ending[length][at[real]] = ids[rank[real]]
         forward = np.zeros((int(sizes[0]) + 1, len(words), len(self.languages)))
         forward[0] = 1
         for end in range(1, int(sizes[0]) + 1):
             n = int(np.searchsorted(-sizes, -end, "right"))  # words of this length or more come first
-            for length in range(1, min(end, PIECE_BYTES) + 1):
-                forward[end, :n] += forward[end - length, :n] * self.share[ending[length, start[:n] + end - 1]]
+            for length, piece in ending.items():
+                if length <= end:
+                    forward[end, :n] += forward[end - length, :n] * self.share[piece[start[:n] + end - 1]]
         scores = np.empty((len(words), len(self.languages)))
         scores[order] = np.log(np.maximum(forward[sizes, np.arange(len(words))], 1e-300))
         return scores

@@ -41,6 +41,18 @@ def test_word_probability_sums_all_segmentations():
     assert np.allclose(got, [np.log(total(b" " + x)) for x in words])
 
 
+def test_long_pieces_count():
+    """A word that is a piece of its own is as probable as that piece, if no other has any probability."""
+    ranks = rank_file(MULTI)
+    encoding = load_encoding(ranks)
+    pieces = {encoding.decode_single_token_bytes(i): i for i in range(encoding.n_vocab)}
+    words = [x for x in pieces if x[:1] == b" " and x[1:].isalpha() and len(x) > 10]
+    for word in (min(words, key=len), max(words, key=len)):
+        share = np.zeros((encoding.n_vocab, 1))
+        share[pieces[word]] = 0.5
+        assert np.allclose(language.LanguageModel(ranks, ["x"], share).word_scores([word[1:], b"a"])[0], np.log(0.5))
+
+
 def test_language_of_odd_texts(spark):
     made = [(1, "the cat and the dog", "en"), (2, "le chat et la mer", "fr"), (3, None, "en"), (4, "ça", None), (5, "12 !? …", "en"), (6, "", "fr"), (7, "x" * 500, "en")]
     docs = spark.createDataFrame(made, "doc_id bigint, text string, lang string")
