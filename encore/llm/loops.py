@@ -53,8 +53,8 @@ def matching_pairs(words: np.ndarray, text: np.ndarray, longest: int) -> Iterato
         keys = mix(run_hashes(words, seeds, seeds + size) + text[seeds].astype(np.uint64))
         order = np.argsort(keys, kind="stable")
         keys, at = keys[order], seeds[order]
-        same = np.r_[keys[1:] == keys[:-1], False]
-        again = same | np.r_[False, same[:-1]]
+        same = np.r_[keys[1:] == keys[:-1], False][: len(keys)]
+        again = same | np.r_[False, same][:-1]
         keys, at = keys[again], at[again]
         if not len(at):
             return  # longer groups can't occur again either

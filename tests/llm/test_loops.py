@@ -56,6 +56,12 @@ def test_runs_equal_those_of_every_period(seed):
         assert runs == plain_runs(text)
 
 
+def test_texts_too_short_for_a_group():
+    words = mix(np.arange(45, dtype=np.uint64))
+    assert loops.find_runs(words, np.array([0, 15, 30, 45])) == [[], [], []]
+    assert loops.find_runs(words[:24], np.array([0, 24])) == [[]] == loops.find_runs(words[:0], np.array([0, 0]))
+
+
 def test_documents(spark):
     draw = random.Random(1)
     loop = " ".join(f"w{k % 10}" for k in range(40))
