@@ -64,23 +64,19 @@ def with_running_sum(
     name: str,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and including this one."""
+    return with_running_sums(df, keys, order, {name: value}, chunk)
+
+
+def with_running_sums(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, str], chunk: Column) -> DataFrame:
+    """Add a running sum for each ``name: value`` of ``sums``, all in the same order."""
     d = df.withColumn("_ch", chunk)
     w = Window.partitionBy(*keys, "_ch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_run_in", F.sum(value).over(w))
-    totals = d.groupBy(*keys, "_ch").agg(F.sum(value).alias("_tot"))
-    before = totals.select(
-        *keys,
-        "_ch",
-        F.coalesce(
-            F.sum("_tot").over(Window.partitionBy(*keys).orderBy("_ch").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_before"),
-    )
-    return (
-        d.join(before, [*keys, "_ch"], "left")
-        .withColumn(name, F.col("_before") + F.col("_run_in"))
-        .drop("_ch", "_run_in", "_before")
-    )
+    d = d.withColumns({f"_run_{n}": F.sum(v).over(w) for n, v in sums.items()})
+    totals = d.groupBy(*keys, "_ch").agg(*[F.sum(v).alias(f"_tot_{n}") for n, v in sums.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_ch").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*keys, "_ch", *[F.coalesce(F.sum(f"_tot_{n}").over(earlier), F.lit(0)).alias(f"_before_{n}") for n in sums])
+    out = d.join(before, [*keys, "_ch"], "left").withColumns({n: F.col(f"_before_{n}") + F.col(f"_run_{n}") for n in sums})
+    return out.drop("_ch", *[f"_run_{n}" for n in sums], *[f"_before_{n}" for n in sums])
 
 
 def hour_chunk(ts_millis: str = "ts") -> Column:

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import normal_form, rtrim_spaces, user_id_int
+from encore.operators.components import components
 from encore.operators.totals import share, with_total
 from encore.plans import star
+from encore.session import materialize
 from encore.sources.tables import listen_log, staged_events, staged_songs
 
 
@@ -130,6 +132,53 @@ def distinct_listeners_per_song(songplays: DataFrame) -> DataFrame:
         F.countDistinct("sp_user_id").alias("listeners"), F.count(F.lit(1)).alias("plays"))
 
 
+def canonical_songs(catalog: DataFrame) -> DataFrame:
+    """One canonical id for every catalog song id: the smallest of all ids of the same song.
+
+    Song ids are of one song if they share a match key (title, artist name and
+    duration), directly or through other ids. Per key every id is linked with the
+    smallest one only, so a key with very many ids gives no pairs of them.
+    """
+    ids = catalog.where(F.col("song_id").isNotNull()).select(
+        "song_id", rtrim_spaces("title").alias("_t"), rtrim_spaces("artist_name").alias("_a"), F.col("duration").alias("_d")).distinct()
+    keyed = ids.where(F.col("_t").isNotNull() & F.col("_a").isNotNull() & F.col("_d").isNotNull())
+    first = keyed.groupBy("_t", "_a", "_d").agg(F.min("song_id").alias("_first"))
+    songs = components(keyed.join(first, ["_t", "_a", "_d"]).select("song_id", "_first"))
+    named = ids.select("song_id").distinct().join(songs, F.col("song_id") == F.col("node"), "left").select(
+        "song_id", F.coalesce("root", "song_id").alias("canonical_id"))
+    sizes = named.groupBy("canonical_id").agg(F.count(F.lit(1)).alias("song_ids"))
+    return named.join(sizes, "canonical_id").select("song_id", "canonical_id", "song_ids")
+
+
+def star_link_check(facts: DataFrame, song: DataFrame, artist: DataFrame, time: DataFrame, users: DataFrame) -> DataFrame:
+    """For each link of the fact table, the plays that a join would lose, keep or multiply.
+
+    Facts and dimension rows are counted per key before they meet, so a popular
+    song or a busy second adds no rows to the join.
+    """
+
+    def link(name: str, dimension: DataFrame, keys: dict[str, tuple]) -> DataFrame:
+        f = facts.groupBy(*[c.alias(k) for k, (c, _) in keys.items()]).agg(F.count(F.lit(1)).alias("_facts"))
+        d = dimension.groupBy(*[c.alias(k) for k, (_, c) in keys.items()]).agg(F.count(F.lit(1)).alias("_rows"))
+        filled = F.lit(True)
+        for k in keys:
+            filled = filled & F.col(k).isNotNull()
+        n, rows = F.col("_facts"), F.coalesce("_rows", F.lit(0))
+
+        def total(when):
+            return F.coalesce(F.sum(F.when(when, n)), F.lit(0)).cast("bigint")
+
+        return f.join(d, list(keys), "left").agg(
+            F.lit(name).alias("link"), total(~filled).alias("null_key"), total(filled & (rows == 0)).alias("missing"),
+            total(rows == 1).alias("single"), total(rows > 1).alias("multiple"),
+            F.coalesce(F.sum(n * rows), F.lit(0)).cast("bigint").alias("joined_rows"))
+
+    return (link("song", song, {"k": (F.col("sp_song_id"), F.col("song_id"))})
+            .unionByName(link("artist", artist, {"k": (F.col("sp_artist_id"), F.col("artist_id"))}))
+            .unionByName(link("time", time, {"k": (F.col("sp_start_time"), F.col("start_time"))}))
+            .unionByName(link("users", users, {"k": (F.col("sp_user_id").cast("int"), F.col("user_id")), "l": (F.col("sp_level"), F.col("level"))})))
+
+
 # Runners over a data folder.
 
 def run_catalog_match_report(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +213,17 @@ def run_distinct_listeners_per_song(spark: SparkSession, root: str) -> DataFrame
     return distinct_listeners_per_song(star.songplay_rows(staged_events(spark, root), staged_songs(spark, root)))
 
 
+def run_canonical_songs(spark: SparkSession, root: str) -> DataFrame:
+    return canonical_songs(staged_songs(spark, root))
+
+
+def run_star_link_check(spark: SparkSession, root: str) -> DataFrame:
+    events, songs = staged_events(spark, root), staged_songs(spark, root)
+    # Ids play no part in the links, so the facts need not be numbered; they are stored once for all four.
+    facts = materialize(star.songplay_rows(events, songs))
+    return star_link_check(facts, star.song(songs), star.artist(songs), star.time(events), star.users(events))
+
+
 # DuckDB statements over the views listen_log and song_records.
 
 _MATCH = """p AS (SELECT *, rtrim(song, ' ') AS ks, rtrim(artist, ' ') AS ka, length AS kl FROM listen_log WHERE page = 'NextSong'),
@@ -218,3 +278,21 @@ spine AS (SELECT unnest(['exact', 'normalized', 'none']) AS match_kind)
 SELECT spine.match_kind, coalesce((SELECT count(*) FROM kinds WHERE kinds.match_kind = spine.match_kind), 0) AS plays,
   coalesce((SELECT count(DISTINCT song_id) FROM ids WHERE ids.match_kind = spine.match_kind), 0) AS song_ids
 FROM spine"""
+
+CANONICAL_SONGS_SQL = """WITH RECURSIVE k AS (SELECT DISTINCT song_id AS s, rtrim(title, ' ') AS t, rtrim(artist_name, ' ') AS a, duration AS d
+  FROM song_records WHERE song_id IS NOT NULL),
+l AS (SELECT DISTINCT x.s AS a, y.s AS b FROM k x JOIN k y ON x.t = y.t AND x.a = y.a AND x.d = y.d),
+r AS (SELECT DISTINCT s AS a, s AS b FROM k UNION SELECT r.a, l.b FROM r JOIN l ON l.a = r.b),
+c AS (SELECT a AS song_id, min(b) AS canonical_id FROM r GROUP BY 1)
+SELECT *, count(*) OVER (PARTITION BY canonical_id) AS song_ids FROM c"""
+
+_DIMENSIONS = f"""song AS ({star.SONG_SQL}), artist AS ({star.ARTIST_SQL}), time AS ({star.TIME_SQL}), users AS ({star.USERS_SQL})"""
+
+STAR_LINK_CHECK_SQL = "WITH " + star.FACT_ROWS_SQL + ", " + _DIMENSIONS + """, c AS (SELECT f.*,
+  (SELECT count(*) FROM song WHERE song_id = sp_song_id) AS song, (SELECT count(*) FROM artist WHERE artist_id = sp_artist_id) AS artist,
+  (SELECT count(*) FROM time WHERE start_time = sp_start_time) AS time,
+  (SELECT count(*) FROM users WHERE user_id = CAST(sp_user_id AS INTEGER) AND level = sp_level) AS users FROM fact_rows f),
+u AS (SELECT 'song' AS link, sp_song_id IS NULL AS n, song AS m FROM c UNION ALL SELECT 'artist', sp_artist_id IS NULL, artist FROM c
+  UNION ALL SELECT 'time', sp_start_time IS NULL, time FROM c UNION ALL SELECT 'users', sp_user_id IS NULL OR sp_level IS NULL, users FROM c)
+SELECT link, count(*) FILTER (WHERE n) AS null_key, count(*) FILTER (WHERE NOT n AND m = 0) AS missing, count(*) FILTER (WHERE m = 1) AS single,
+  count(*) FILTER (WHERE m > 1) AS multiple, CAST(sum(m) AS BIGINT) AS joined_rows FROM u GROUP BY 1"""

@@ -179,6 +179,54 @@ def heavy_listeners(log: DataFrame, min_share: float = 0.01) -> DataFrame:
         "user_id", F.col("plays").cast("bigint"), "share", F.col("max_hour_plays").cast("bigint"), "sessions")
 
 
+def listening_time_by_region_hour(log: DataFrame) -> DataFrame:
+    """Plays and listening seconds per region code and UTC hour of the day; plays without a region are a group of their own."""
+    return unique_plays(log).groupBy(region_code("location").alias("region"), utc_hour("ts").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("plays"), F.coalesce(F.sum("length"), F.lit(0.0)).alias("listening_seconds"))
+
+
+def _month():
+    return F.date_format(from_epoch_millis("ts"), "yyyy-MM").alias("month")
+
+
+def play_cube(log: DataFrame) -> DataFrame:
+    """Plays, listeners and tracks for every combination of month, region and plan, with all subtotals.
+
+    ``by_month``, ``by_region`` and ``by_level`` tell a subtotal from plays
+    whose own region is null. Plays are counted, and users and tracks made
+    distinct, per full combination first; only those few rows are copied for
+    the eight levels of totals.
+    """
+    axes = ["month", "region", "level"]
+    track = F.struct(rtrim_spaces("song").alias("s"), rtrim_spaces("artist").alias("a"))
+    plays = unique_plays(log).select(_month(), region_code("location").alias("region"), "level", _user().alias("user_id"), track.alias("track"))
+
+    def totals(rows: DataFrame, name: str, measure) -> DataFrame:
+        seen = [(F.grouping(x) == 0).alias(f"by_{x}") for x in axes]
+        zeros = [F.lit(0).cast("bigint").alias(x) for x in ("plays", "listeners", "tracks")]
+        found = rows.cube(*axes).agg(*seen, measure.alias("_n"))
+        return found.select(*[f"by_{x}" for x in axes], *axes, *[F.col("_n").alias(name) if x == name else z for x, z in zip(("plays", "listeners", "tracks"), zeros)])
+
+    counted = totals(plays.groupBy(*axes).agg(F.count(F.lit(1)).alias("n")), "plays", F.sum("n"))
+    listeners = totals(plays.select(*axes, "user_id").distinct(), "listeners", F.countDistinct("user_id"))
+    tracks = totals(plays.select(*axes, "track").distinct(), "tracks", F.countDistinct("track"))
+    # An empty input would still give a grand total of 0.
+    return counted.unionByName(listeners).unionByName(tracks).groupBy(*[f"by_{x}" for x in axes], *axes).agg(
+        *[F.sum(x).alias(x) for x in ("plays", "listeners", "tracks")]).where(F.col("plays") > 0)
+
+
+def artist_payout_shares(log: DataFrame) -> DataFrame:
+    """Each artist's share of a month's payout: by all plays, and with an equal part for every listener."""
+    plays = known_user_events(log.where((F.col("page") == "NextSong") & F.col("artist").isNotNull()), distinct=True)
+    heard = plays.where(F.col("user_id").isNotNull()).groupBy(_month(), "user_id", rtrim_spaces("artist").alias("artist")).agg(F.count(F.lit(1)).alias("n"))
+    per_listener = heard.groupBy("month", "user_id").agg(F.sum("n").alias("_own"))
+    per_month = per_listener.groupBy("month").agg(F.sum("_own").alias("_all"), F.count(F.lit(1)).alias("_listeners"))
+    artists = heard.join(per_listener, ["month", "user_id"]).groupBy("month", "artist").agg(
+        F.sum("n").alias("plays"), F.count(F.lit(1)).alias("listeners"), F.sum(F.col("n") / F.col("_own")).alias("_parts"))
+    return artists.join(per_month, "month").select("month", "artist", "plays", "listeners", share("plays", "_all").alias("play_share"),
+                                                   share("_parts", "_listeners").alias("listener_share"))
+
+
 # Runners over a data folder.
 
 def run_top_songs(spark: SparkSession, root: str) -> DataFrame:
@@ -245,6 +293,18 @@ def run_heavy_listeners(spark: SparkSession, root: str) -> DataFrame:
     return heavy_listeners(listen_log(spark, root))
 
 
+def run_listening_time_by_region_hour(spark: SparkSession, root: str) -> DataFrame:
+    return listening_time_by_region_hour(listen_log(spark, root))
+
+
+def run_play_cube(spark: SparkSession, root: str) -> DataFrame:
+    return play_cube(listen_log(spark, root))
+
+
+def run_artist_payout_shares(spark: SparkSession, root: str) -> DataFrame:
+    return artist_payout_shares(listen_log(spark, root))
+
+
 # DuckDB statements of the same reports over the view listen_log (UTC session).
 
 _EV = """ev AS (SELECT DISTINCT artist, auth, firstName, gender, itemInSession, lastName, length, level, location,
@@ -326,3 +386,22 @@ h AS (SELECT uid, max(n) AS max_hour_plays FROM (SELECT uid, ts // 3600000 AS hr
 s AS (SELECT u.*, u.plays / sum(u.plays) OVER () AS share FROM u)
 SELECT s.uid AS user_id, s.plays, s.share, h.max_hour_plays, s.sessions
 FROM s JOIN h ON h.uid IS NOT DISTINCT FROM s.uid WHERE s.share >= 0.01"""
+
+_REGION = "CASE WHEN contains(location, ', ') THEN regexp_extract(location, '.*, (.*)$', 1) END"
+
+LISTENING_TIME_BY_REGION_HOUR_SQL = "WITH " + _PLAYS + f"""
+SELECT {_REGION} AS region, CAST(hour(t) AS INTEGER) AS hour, count(*) AS plays, coalesce(sum(length), 0.0) AS listening_seconds
+FROM plays GROUP BY 1, 2"""
+
+PLAY_CUBE_SQL = "WITH " + _PLAYS + f""", p AS (SELECT strftime(t, '%Y-%m') AS month, {_REGION} AS region, level, uid,
+  {{'s': t_song, 'a': t_artist}} AS track FROM plays)
+SELECT grouping(month) = 0 AS by_month, grouping(region) = 0 AS by_region, grouping(level) = 0 AS by_level, month, region, level,
+  count(*) AS plays, count(DISTINCT uid) AS listeners, count(DISTINCT track) AS tracks FROM p GROUP BY CUBE (month, region, level)"""
+
+ARTIST_PAYOUT_SHARES_SQL = "WITH " + _PLAYS + """, p AS (SELECT strftime(t, '%Y-%m') AS month, uid, t_artist AS artist FROM plays
+  WHERE trim(userId) <> '' AND artist IS NOT NULL),
+c AS (SELECT month, uid, artist, count(*) AS n FROM p GROUP BY ALL),
+s AS (SELECT *, n / sum(n) OVER (PARTITION BY month, uid) AS part FROM c),
+l AS (SELECT month, count(DISTINCT uid) AS listeners, sum(n) AS plays FROM c GROUP BY 1)
+SELECT s.month, s.artist, CAST(sum(n) AS BIGINT) AS plays, count(*) AS listeners, sum(n) / any_value(l.plays) AS play_share,
+  sum(part) / any_value(l.listeners) AS listener_share FROM s JOIN l ON l.month = s.month GROUP BY 1, 2"""

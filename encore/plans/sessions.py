@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import rtrim_spaces, user_id_int
+from encore.operators.intervals import with_overlaps
 from encore.operators.ordered import hour_chunk, with_previous, with_running_sum
 from encore.operators.pairs import pair_counts
 from encore.operators.totals import share
@@ -119,6 +120,14 @@ def similar_artists(log: DataFrame, min_shared: int = 3) -> DataFrame:
                       (F.col("shared") / F.sqrt(F.col("na").cast("double") * F.col("nb"))).alias("similarity"))
 
 
+def concurrent_sessions(log: DataFrame) -> DataFrame:
+    """Users who are active in several sessions at once: how many sessions, how many at a time, and for how long."""
+    known = session_summary(log).where(F.col("user_id").isNotNull()).select("user_id", "session_id", "start_ts", "end_ts")
+    return with_overlaps(known, ["user_id"], "session_id", "start_ts", "end_ts").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("others") > 0).alias("overlapping"),
+        F.max("running").alias("max_concurrent"), F.sum("doubled").alias("overlap_ms")).where(F.col("overlapping") > 0)
+
+
 # Runners over a data folder.
 
 def run_session_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -145,6 +154,10 @@ def run_similar_artists(spark: SparkSession, root: str) -> DataFrame:
     return similar_artists(listen_log(spark, root))
 
 
+def run_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return concurrent_sessions(listen_log(spark, root))
+
+
 # DuckDB statements over the view listen_log (UTC session).
 
 _EV = """ev AS (SELECT DISTINCT artist, auth, firstName, gender, itemInSession, lastName, length, level, location,
@@ -193,3 +206,12 @@ p AS (SELECT a.artist AS artist_a, b.artist AS artist_b, count(*) AS shared FROM
   GROUP BY 1, 2 HAVING count(*) >= 3)
 SELECT p.artist_a, p.artist_b, p.shared, p.shared / sqrt(na.n * nb.n) AS similarity
 FROM p JOIN n na ON na.artist = p.artist_a JOIN n nb ON nb.artist = p.artist_b"""
+
+CONCURRENT_SESSIONS_SQL = "WITH " + _EV + """, s AS (SELECT sessionId AS id, min(uid) AS u, min(ts) AS a, max(ts) AS b FROM ev GROUP BY 1 HAVING min(uid) IS NOT NULL),
+o AS (SELECT s.u, s.id, s.a, count(x.id) FILTER (WHERE x.id <> s.id) AS others, count(x.id) FILTER (WHERE x.a <= s.a) AS running
+  FROM s JOIN s x ON x.u = s.u AND x.a <= s.b AND x.b >= s.a GROUP BY 1, 2, 3),
+t AS (SELECT DISTINCT u, unnest([a, b]) AS t FROM s), g AS (SELECT u, t, lead(t) OVER (PARTITION BY u ORDER BY t) AS n FROM t),
+d AS (SELECT g.u, g.t, g.n - g.t AS ms FROM g JOIN s ON s.u = g.u AND s.a <= g.t AND s.b >= g.n GROUP BY ALL HAVING count(*) > 1),
+m AS (SELECT u, sum(ms) AS ms FROM d GROUP BY 1)
+SELECT o.u AS user_id, count(*) AS sessions, count(*) FILTER (WHERE others > 0) AS overlapping, max(running) AS max_concurrent,
+  CAST(coalesce(any_value(m.ms), 0) AS BIGINT) AS overlap_ms FROM o LEFT JOIN m ON m.u = o.u GROUP BY 1 HAVING max(others) > 0"""

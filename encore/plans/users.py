@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from encore.functions.text import rtrim_spaces, user_id_int
 from encore.functions.time import from_epoch_millis, iso_week, iso_year, utc_date
-from encore.operators.ordered import hour_chunk, with_next, with_previous
+from encore.operators.intervals import with_overlaps
+from encore.operators.ordered import hour_chunk, with_next, with_previous, with_running_sum
 from encore.operators.totals import share
 from encore.plans import star
+from encore.plans.delivery import file_date
 from encore.plans.events import known_user_events
 from encore.schemas import EVENT_COLUMNS
 from encore.sources.tables import listen_log, staged_events, staged_songs
@@ -161,6 +163,55 @@ def current_users(log: DataFrame) -> DataFrame:
                       F.col("_latest.gender").alias("gender"), F.col("_latest.level").alias("level"), "first_ts", "last_ts")
 
 
+def plan_periods(log: DataFrame) -> DataFrame:
+    """Each user's plan periods within every delivery day: (delivery_day, user_id, period, level, first_ts, last_ts).
+
+    A period is a run of events with one plan, in the order of the delivered
+    day. Periods of different days are not merged, so late and resent events
+    show up as periods that overlap.
+    """
+    ev = known_user_events(log.withColumn("delivery_day", file_date())).where(F.col("user_id").isNotNull())
+    ev = ev.select("delivery_day", "user_id", *_EVENT_ORDER, "level").distinct()
+    keys, order = ["delivery_day", "user_id"], [*_EVENT_ORDER, "level"]
+    prev = with_previous(ev, keys, order, ["level"], hour_chunk("ts"))
+    starts = prev.withColumn("_new", (~F.col("has_prev") | ~F.col("level").eqNullSafe(F.col("prev_level"))).cast("int"))
+    runs = with_running_sum(starts, keys, order, "_new", hour_chunk("ts"), "_run")
+    return runs.groupBy(*keys, F.col("_run").cast("int").alias("period"), "level").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
+def plan_periods_overlap(periods: DataFrame) -> DataFrame:
+    """Users with overlapping plan periods; no rows mean that the stored history is sound.
+
+    Periods that overlap one of another plan are those that share a moment with
+    more periods in all than of their own plan, so no two periods are compared.
+    """
+    named = periods.withColumn("_id", F.concat_ws("/", F.col("delivery_day").cast("string"), F.col("period").cast("string"))).select("user_id", "level", "_id", "first_ts", "last_ts")
+    every = with_overlaps(named, ["user_id"], "_id", "first_ts", "last_ts")
+    same = with_overlaps(named, ["user_id", "level"], "_id", "first_ts", "last_ts").select("user_id", "_id", F.col("others").alias("_same"))
+    return every.join(same, ["user_id", "_id"]).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("periods"), F.count_if(F.col("others") > 0).alias("overlapping"),
+        F.count_if(F.col("others") > F.col("_same")).alias("conflicting"), F.min("shared_from").alias("first_overlap_ts"),
+    ).where(F.col("overlapping") > 0)
+
+
+def free_plan_survival(log: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of how long users stay on the free plan before they pay.
+
+    Users who left or are still free count as long as they were followed. The
+    running product goes over one row per number of days, so it is as long as
+    the log lasts, not as the number of users.
+    """
+    starts = with_next(_level_starts(log), ["user_id"], [*_EVENT_ORDER, "level"], ["ts", "level"], F.floor(F.col("ts") / F.lit(86400000)).cast("bigint"))
+    last = known_user_events(log).groupBy("user_id").agg(F.max("ts").alias("_last"))
+    free = starts.where(~F.col("has_prev") & (F.col("level") == "free")).join(last, "user_id")
+    days = F.floor((F.coalesce("next_ts", "_last") - F.col("ts")) / F.lit(86_400_000)).cast("int")
+    ends = free.groupBy(days.alias("days")).agg(
+        F.count(F.lit(1)).alias("_all"), F.count_if(F.coalesce(F.col("next_level") == "paid", F.lit(False))).alias("upgrades"))
+    ends = ends.withColumn("at_risk", F.sum("_all").over(Window.orderBy(F.desc("days"))))
+    stay = F.product(1 - F.col("upgrades") / F.col("at_risk")).over(Window.orderBy("days"))
+    return ends.select("days", "at_risk", "upgrades", (F.col("_all") - F.col("upgrades")).alias("departures"), stay.alias("still_free"))
+
+
 # Runners over a data folder.
 
 def run_user_play_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -200,6 +251,14 @@ def run_songplays_with_user(spark: SparkSession, root: str) -> DataFrame:
     return songplays_with_user(star.songplays(events, staged_songs(spark, root)), star.users(events))
 
 
+def run_plan_periods(spark: SparkSession, root: str) -> DataFrame:
+    return plan_periods(listen_log(spark, root))
+
+
+def run_free_plan_survival(spark: SparkSession, root: str) -> DataFrame:
+    return free_plan_survival(listen_log(spark, root))
+
+
 # DuckDB statements over the view listen_log (UTC session).
 
 _KNOWN = """known AS (SELECT *, CAST(trim(userId) AS INTEGER) AS uid FROM listen_log WHERE trim(userId) <> ''),
@@ -273,3 +332,26 @@ users AS (""" + star.USERS_SQL + """)
 SELECT f.sp_songplay_id, f.sp_start_time, f.sp_user_id, f.sp_level, f.sp_song_id, f.sp_artist_id, f.sp_session_id,
   u.first_name, u.last_name, u.gender
 FROM fact_rows f JOIN users u ON CAST(f.sp_user_id AS INTEGER) = u.user_id AND f.sp_level = u.level"""
+
+_PERIODS = """k AS (SELECT DISTINCT CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$', 1) AS DATE) AS day,
+  CAST(trim(userId) AS INTEGER) AS u, ts, sessionId, itemInSession, level FROM listen_log WHERE trim(userId) <> ''),
+f AS (SELECT *, CASE WHEN lag(level) OVER w IS DISTINCT FROM level THEN 1 ELSE 0 END AS n FROM k
+  WINDOW w AS (PARTITION BY day, u ORDER BY ts, sessionId, itemInSession NULLS FIRST, level)),
+r AS (SELECT *, sum(n) OVER (PARTITION BY day, u ORDER BY ts, sessionId, itemInSession NULLS FIRST, level) AS run FROM f),
+p AS (SELECT day, u, run, level, min(ts) AS a, max(ts) AS b FROM r GROUP BY ALL)"""
+
+PLAN_PERIODS_SQL = "WITH " + _PERIODS + " SELECT day AS delivery_day, u AS user_id, CAST(run AS INTEGER) AS period, level, a AS first_ts, b AS last_ts FROM p"
+
+PLAN_PERIODS_OVERLAP_SQL = "WITH " + _PERIODS + """, q AS (SELECT *, row_number() OVER () AS id FROM p),
+o AS (SELECT q.u, q.id, count(x.id) AS others, count(x.id) FILTER (WHERE x.level <> q.level) AS differ, min(greatest(q.a, x.a)) FILTER (WHERE x.id IS NOT NULL) AS t
+  FROM q LEFT JOIN q x ON x.u = q.u AND x.id <> q.id AND x.a <= q.b AND x.b >= q.a GROUP BY 1, 2)
+SELECT u AS user_id, count(*) AS periods, count(*) FILTER (WHERE others > 0) AS overlapping, count(*) FILTER (WHERE differ > 0) AS conflicting,
+  min(t) AS first_overlap_ts FROM o GROUP BY 1 HAVING max(others) > 0"""
+
+FREE_PLAN_SURVIVAL_SQL = "WITH " + _HISTORY + """, n AS (SELECT *, lead(ts) OVER w AS nts, lead(level) OVER w AS nl FROM starts
+  WINDOW w AS (PARTITION BY uid ORDER BY ts, sessionId, itemInSession, level)),
+l AS (SELECT uid, max(ts) AS last FROM known GROUP BY 1),
+d AS (SELECT CAST((coalesce(nts, last) - ts) // 86400000 AS INTEGER) AS days, count(*) AS n, count(*) FILTER (WHERE nl = 'paid') AS up
+  FROM n JOIN l USING (uid) WHERE rn = 1 AND level = 'free' GROUP BY 1),
+r AS (SELECT *, CAST(sum(n) OVER (ORDER BY days DESC) AS BIGINT) AS at_risk FROM d)
+SELECT days, at_risk, up AS upgrades, n - up AS departures, product(1 - up / at_risk) OVER (ORDER BY days) AS still_free FROM r"""

@@ -37,7 +37,7 @@ def sf0001(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-def duck_rows(root: str, sql: str, tables=("listen_log", "song_records", "log_lines", "song_files", "log_jsonpaths")):
+def duck_rows(root: str, sql: str, tables=("listen_log", "song_records", "log_lines", "song_files", "log_jsonpaths", "client_starts")):
     import duckdb
 
     con = duckdb.connect()
