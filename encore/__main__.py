@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 from encore.sources.loaders import jsonpaths_from_file
 from encore.warehouse import Warehouse
 
-REPORT_MODULES = ("answers", "listening", "users", "sessions", "catalog", "delivery", "estimates", "models")
+REPORT_MODULES = ("answers", "listening", "users", "sessions", "catalog", "clients", "delivery", "estimates", "models")
 
 
 def _report(name: str):

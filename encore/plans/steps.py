@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from encore.functions.text import non_blank, strict_user_id_int
 from encore.functions.time import calendar_parts, from_epoch_millis, millis_to_seconds, seconds_to_timestamp
+from encore.operators.keys import with_surrogate_key
 from encore.operators.ranking import top_by_count
 from encore.plans import star
 from encore.plans.events import PLAY_PAGE
@@ -106,14 +106,11 @@ def run_count_by_group(spark: SparkSession, root: str) -> DataFrame:
 def run_sort_by_expression(spark: SparkSession, root: str) -> DataFrame:
     """User rows in numeric id order (2 before 10), with their position in that order.
 
-    ``orderBy`` range-partitions the rows; ``zipWithIndex`` then numbers them
-    from per-partition counts, so no single task holds all users.
+    The rows are sorted over all tasks and numbered from per-partition counts,
+    so no single task holds all users.
     """
     users = star.users(staged_events(spark, root))
-    ordered = users.orderBy("user_id", "first_name", "last_name", "gender", "level")
-    numbered = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + 1))
-    schema = T.StructType([*users.schema.fields, T.StructField("position", T.LongType())])
-    return spark.createDataFrame(numbered, schema)
+    return with_surrogate_key(users, "position", ["user_id", "first_name", "last_name", "gender", "level"])
 
 
 def run_top_one_by_count(spark: SparkSession, root: str) -> DataFrame:

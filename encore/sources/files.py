@@ -47,34 +47,39 @@ def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     return df.select(relative_path(F.col("uri"), root).alias("file_path")).where(F.col("file_path").startswith(prefix))
 
 
-def read_lines(spark: SparkSession, root: str, prefix: str, only: list[str] | None = None) -> DataFrame:
-    """Every line of every file under the prefix: (file_path, line_no from 1, line).
+def read_raw_lines(spark: SparkSession, root: str, prefix: str, only: list[str] | None = None) -> DataFrame:
+    """Every line of every file under the prefix: (file_path, split_start, line_id, line), in one pass without a shuffle.
 
+    ``line_id`` rises by one from line to line within a file split, so lines can
+    be numbered later (:func:`line_numbers`), when only few of them are left.
     ``only`` lists relative paths of files; no other file is opened then.
-
-    Line numbers are computed without reading a whole file into one task: each
-    file split keeps its lines in read order (``monotonically_increasing_id``
-    within the split), and a split's first line number is one plus the number
-    of lines in the earlier splits of the same file. The per-split table has
-    one row per split, so it is small next to the lines.
     """
     paths = _glob(root, prefix) if only is None else [f"{root.rstrip('/')}/{_escaped(x)}" for x in only]
-    raw = (spark.read.option("recursiveFileLookup", "true").text(paths)
-           .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_uri"),
-                   F.col("_metadata.file_block_start").alias("_blk"), F.monotonically_increasing_id().alias("_mid")))
-    raw = raw.withColumn("_pos", F.row_number().over(Window.partitionBy("_uri", "_blk").orderBy("_mid")))
-    splits = raw.groupBy("_uri", "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = splits.select("_uri", "_blk", F.coalesce(
-        F.sum("_n").over(Window.partitionBy("_uri").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_off"))
-    lines = raw.join(offsets, ["_uri", "_blk"]).select(
-        relative_path(F.col("_uri"), root).alias("file_path"),
-        (F.col("_off") + F.col("_pos")).cast("bigint").alias("line_no"),
-        "line",
-    )
+    lines = spark.read.option("recursiveFileLookup", "true").text(paths).select(
+        relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
     return lines.where(F.col("file_path").startswith(prefix))
 
 
+def line_numbers(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to ``some`` of the ``lines`` of :func:`read_raw_lines`.
+
+    A split's first number follows from the lines in the file's earlier splits.
+    That table has one row per split, so it is small next to the lines.
+    """
+    splits = lines.groupBy("file_path", "split_start").agg(F.count(F.lit(1)).alias("_n"), F.min("line_id").alias("_first"))
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_path", "split_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = some.join(offsets, ["file_path", "split_start"])
+    return numbered.withColumn("line_no", (F.col("_before") + F.col("line_id") - F.col("_first") + 1).cast("bigint")).drop("_before", "_first")
+
+
+def read_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """Every line of every file under the prefix with its number: (file_path, line_no from 1, line)."""
+    lines = read_raw_lines(spark, root, prefix)
+    return line_numbers(lines, lines).select("file_path", "line_no", "line")
+
+
 def read_whole_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """One row per file under the prefix: (file_path, content)."""
     df = (spark.read.option("recursiveFileLookup", "true").text(_glob(root, prefix), wholetext=True)
@@ -84,7 +89,7 @@ def read_whole_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
 
 def count_lines_per_file(spark: SparkSession, root: str, prefix: str = "log_data") -> DataFrame:
     """Each file under the prefix with its number of non-empty lines; empty files count 0."""
-    counts = read_lines(spark, root, prefix).where(F.length("line") > 0).groupBy("file_path").agg(
+    counts = read_raw_lines(spark, root, prefix).where(F.length("line") > 0).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"))
     files = list_files(spark, root, prefix)
     return files.join(counts, "file_path", "left").select("file_path", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))

@@ -34,11 +34,11 @@ def jsonpaths_from_file(spark: SparkSession, path: str) -> list[str]:
 
 
 def parse_event_lines(lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
-    """Parsed non-empty lines: the event columns, ``reason`` and the raw line, keyed by file and line."""
+    """Parsed non-empty lines: the event columns, ``reason`` and the raw line, with the other columns of ``lines``."""
     if paths is not None:
         check_paths(paths, LOGDATA)
     non_empty = lines.where(F.length("line") > 0)
-    return parse_records(non_empty, "line", LOGDATA, paths, keep=LINE_KEYS)
+    return parse_records(non_empty, "line", LOGDATA, paths, keep=[x for x in lines.columns if x != "line"])
 
 
 def quarantine_lines(lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def parse_song_files(song_files: DataFrame) -> DataFrame:
 def load_event_json(spark: SparkSession, root: str, paths: list[str], prefix: str = "log_data") -> DataFrame:
     """Accepted event rows of every file under ``root/prefix*``; the path list is checked before reading."""
     check_paths(paths, LOGDATA)
-    return accepted(parse_event_lines(files.read_lines(spark, root, prefix), paths), LOGDATA)
+    return accepted(parse_event_lines(files.read_raw_lines(spark, root, prefix), paths), LOGDATA)
 
 
 def load_song_json(spark: SparkSession, root: str, prefix: str = "song_data") -> DataFrame:

@@ -14,19 +14,21 @@ a table at a time: the fact ids continue from the stored maximum.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.constraints import enforce
-from encore.plans import answers, delivery, star, users
+from encore.plans import answers, catalog, delivery, star, users
 from encore.plans.listening import daily_plays
 from encore.schemas import EVENT_COLUMNS, LOGDATA, SONGS, STAR_TABLES, TABLES, ddl
-from encore.sources import files, loaders
-from encore.session import dynamic_partition_overwrite
-from encore.sources.json_records import accepted
-from encore.sources.tables import staged_events, staged_songs
+from encore.session import dynamic_partition_overwrite, materialize
+from encore.sources import files, loaders, repairs
+from encore.sources.json_records import accepted, parse_records
+from encore.sources.tables import listen_log, read_table, staged_events, staged_songs
 
 QUARANTINE_EVENTS = T.StructType([
     T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -106,19 +108,53 @@ class Warehouse:
 
     # Loading.
 
-    def _landing(self, parsed: DataFrame, keep: list[str]) -> DataFrame:
-        """Write parsed records once to a landing table, so the staging and quarantine writes
-        and the counts all read the parsed rows instead of parsing the files again."""
+    @contextmanager
+    def _landing(self, parsed: DataFrame) -> Iterator[DataFrame]:
+        """Parsed records, written once to a table of their own for the duration of a ``with`` block.
+
+        The staging and quarantine writes and the counts then read typed rows
+        instead of parsing the files again.
+        """
         name = "_landing_" + uuid.uuid4().hex[:12]
         slim = parsed.withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("raw_text")))
         slim.write.format("parquet").saveAsTable(self.name(name))
-        self._landings = getattr(self, "_landings", []) + [name]
-        return self.table(name)
-
-    def _drop_landings(self) -> None:
-        for name in getattr(self, "_landings", []):
+        try:
+            yield self.table(name)
+        finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(name)}")
-        self._landings = []
+
+    def load_events(self, root: str, jsonpaths: list[str], prefix: str = "log_data") -> tuple[int, int]:
+        """Load the event lines of all files under ``root/prefix*`` into staging; returns accepted and refused lines.
+
+        Refused lines go to quarantine with their file, line number and reason.
+        The files are read once; only refused lines need their numbers.
+        """
+        loaders.check_paths(jsonpaths, LOGDATA)
+        lines = files.read_raw_lines(self.spark, root, prefix)
+        # Empty lines count for the numbers of those after them, and are neither accepted nor refused.
+        parsed = parse_records(lines, "line", LOGDATA, jsonpaths, keep=["file_path", "split_start", "line_id"])
+        with self._landing(parsed) as landed:
+            return self._stage_events(landed, files.line_numbers(landed.where("reason is not null and raw_text != ''"), landed))
+
+    def load_event_lines(self, lines: DataFrame, jsonpaths: list[str]) -> tuple[int, int]:
+        """Load event lines (file_path, line_no, line) as :meth:`load_events` does."""
+        with self._landing(loaders.parse_event_lines(lines.select("file_path", "line_no", "line"), jsonpaths)) as landed:
+            return self._stage_events(landed, landed.where("reason is not null"))
+
+    def _stage_events(self, parsed: DataFrame, refused: DataFrame) -> tuple[int, int]:
+        self.create({"quarantine_events": QUARANTINE_EVENTS})
+        quarantined = refused.select("file_path", "line_no", "reason", F.col("raw_text").alias("raw_line"))
+        return self.append("logdata", accepted(parsed, LOGDATA)), self.append("quarantine_events", quarantined, QUARANTINE_EVENTS)
+
+    def load_songs(self, root: str, prefix: str = "song_data") -> tuple[int, int]:
+        """Load all song files under ``root/prefix*`` into staging; returns accepted and refused files.
+
+        Refused files go to quarantine with their path and reason.
+        """
+        self.create({"quarantine_songs": QUARANTINE_SONGS})
+        with self._landing(loaders.parse_song_files(files.read_whole_files(self.spark, root, prefix))) as landed:
+            quarantined = landed.where("reason is not null").select("file_path", "reason", F.col("raw_text").alias("raw_content"))
+            return self.append("songs", accepted(landed, SONGS)), self.append("quarantine_songs", quarantined, QUARANTINE_SONGS)
 
     def load_staging(self, root: str, jsonpaths: list[str], log_prefix: str = "log_data",
                      song_prefix: str = "song_data") -> DataFrame:
@@ -126,23 +162,47 @@ class Warehouse:
 
         Returns (table_name, loaded_rows, rejected_records).
         """
-        loaders.check_paths(jsonpaths, LOGDATA)
-        self.create({"quarantine_events": QUARANTINE_EVENTS, "quarantine_songs": QUARANTINE_SONGS})
-        try:
-            events = self._landing(loaders.parse_event_lines(files.read_lines(self.spark, root, log_prefix), jsonpaths),
-                                   loaders.LINE_KEYS)
-            ev_ok = self.append("logdata", accepted(events, LOGDATA))
-            ev_bad = self.append("quarantine_events", events.where(F.col("reason").isNotNull()).select(
-                "file_path", "line_no", "reason", F.col("raw_text").alias("raw_line")), QUARANTINE_EVENTS)
-            songs = self._landing(loaders.parse_song_files(files.read_whole_files(self.spark, root, song_prefix)), ["file_path"])
-            so_ok = self.append("songs", accepted(songs, SONGS))
-            so_bad = self.append("quarantine_songs", songs.where(F.col("reason").isNotNull()).select(
-                "file_path", "reason", F.col("raw_text").alias("raw_content")), QUARANTINE_SONGS)
-        finally:
-            self._drop_landings()
-        return self.spark.createDataFrame([("logdata", ev_ok, ev_bad), ("songs", so_ok, so_bad)],
+        events, songs = self.load_events(root, jsonpaths, log_prefix), self.load_songs(root, song_prefix)
+        return self.spark.createDataFrame([("logdata", *events), ("songs", *songs)],
                                           "table_name string, loaded_rows bigint, rejected_records bigint")
 
+    def replay_quarantine(self, jsonpaths: list[str]) -> DataFrame:
+        """Load quarantined event lines again by relaxed rules (:mod:`encore.sources.repairs`); returns the records loaded.
+
+        They are appended to staging, and quarantine keeps only records that stay
+        refused, each as a line of its own. All outcomes are written down first,
+        with the staging table's size. So after a stop the next run sees whether
+        they were appended, and finishes; a second run loads nothing twice.
+        """
+        found = [x.name for x in self.spark.catalog.listTables(self.database, "_replay_*") if not x.isTemporary]
+        if not found:
+            outcome = repairs.replayed(self.table("quarantine_events"), jsonpaths)
+            found = ["_replay_" + uuid.uuid4().hex[:12]]
+            before = self.table("logdata").count()
+            outcome.withColumn("rows_before", F.lit(before).cast("bigint")).write.format("parquet").saveAsTable(self.name(found[0]))
+        outcome = self.table(found[0])
+        loaded = materialize(outcome.where("reason is null").select("file_path", "line_no", "record_no", *EVENT_COLUMNS))
+        before = outcome.agg(F.max("rows_before")).first()[0]
+        if before is not None and self.table("logdata").count() == before:
+            self.append("logdata", loaded)
+        refused = outcome.where("reason is not null").select("file_path", "line_no", "reason", F.col("raw_text").alias("raw_line"))
+        refused.write.mode("overwrite").insertInto(self.name("quarantine_events"))
+        self.spark.sql(f"DROP TABLE {self.name(found[0])}")
+        return loaded
+
+    def store_plan_periods(self, log: DataFrame) -> DataFrame:
+        """Add the plan periods of every delivery day in ``log`` to the stored history; returns the whole history.
+
+        A day delivered again takes the place of its old periods.
+        """
+        periods = users.plan_periods(log)
+        columns = [x for x in periods.columns if x != "delivery_day"]
+        if not self.spark.catalog.tableExists(f"{self.database}.plan_periods"):
+            periods.limit(0).select(*columns, "delivery_day").write.format("parquet").partitionBy("delivery_day").saveAsTable(self.name("plan_periods"))
+        with dynamic_partition_overwrite(self.spark):
+            periods.select(*columns, "delivery_day").write.mode("overwrite").insertInto(self.name("plan_periods"))
+        return self.table("plan_periods")
+
     def append_staging(self, events: DataFrame, songs: DataFrame) -> None:
         """Append already typed rows to the two staging tables."""
         self.append("logdata", events.select(*EVENT_COLUMNS))
@@ -212,7 +272,7 @@ class Warehouse:
             if max_batches is not None and batches >= max_batches:
                 break
             chunk = todo[i:i + files_per_batch]
-            lines = files.read_lines(self.spark, root, prefix, only=chunk)
+            lines = files.read_raw_lines(self.spark, root, prefix, only=chunk)
             parsed = loaders.parse_event_lines(lines, jsonpaths)
             rows = parsed.where(F.col("reason").isNull()).select("file_path", *EVENT_COLUMNS)
             self.append("logdata_by_file", rows, LOGDATA_BY_FILE)
@@ -409,6 +469,25 @@ def run_user_level_history(spark: SparkSession, root: str) -> DataFrame:
     return stored(users.run_user_level_history(spark, root), "user_level_history")
 
 
+def run_canonical_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Store the canonical id of every catalog song id."""
+    return stored(catalog.run_canonical_songs(spark, root), "canonical_songs")
+
+
+def run_plan_periods_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Store the plan periods of every delivery day, then check the history for overlaps."""
+    return users.plan_periods_overlap(Warehouse.scratch(spark).store_plan_periods(listen_log(spark, root)))
+
+
+def run_replay_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Load the delivered raw event log, then repair its refused lines and load them after all."""
+    wh = Warehouse.scratch(spark)
+    wh.create()
+    paths = loaders.jsonpaths_from_table(read_table(spark, root, "log_jsonpaths"))
+    wh.load_event_lines(read_table(spark, root, "log_lines"), paths)
+    return wh.replay_quarantine(paths)
+
+
 def run_export_songplays_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Export the fact rows by play date to a new folder: (day, rows)."""
     from encore.session import scratch_location
