@@ -23,19 +23,23 @@ WINDOW = 3
 #: Outside an article element, the main text begins where a sum reaches this many characters, or a quarter of the largest sum.
 SURGE = 80
 #: Elements whose content is never text, and those that hold no main text.
-RAW = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|title"
-ASIDE = frozenset("nav header footer aside form menu button select dialog fieldset head figcaption".split())
+RAW = "script|style|noscript|template|svg|iframe|object|canvas|textarea|title"
+ASIDE = frozenset("nav header footer aside form menu button select dialog fieldset head".split())
 BLOCKS = frozenset(
-    "address article blockquote body br caption center dd details div dl dt figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article blockquote body br caption center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that never have content.
 EMPTY = frozenset("area br col embed hr img input link meta param source track wbr".split())
-#: Words of class, id and role attributes that mark such parts as well, unless the main text is in them.
-MARKED = re.compile(
-    r"""(?<![^\s"'_=-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|replies|nav\w*|menu\w*|breadcrumbs?|sidebar|side-bar|widgets?"""
-    r"""|header|masthead|footer|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|pagination|pager|search|complementary|contentinfo)(?![^\s"'_-])""",
-    re.I,
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements of running text. A class like ``related-work`` says what such a text is about, ``related`` alone that it is no part of it.
+TEXTS = HEADINGS | frozenset("p li dt dd td th blockquote pre figcaption span em strong b i a".split())
+#: Words of class, id and role attributes that mark parts without main text as well, unless the main text is in them.
+MARKS = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|replies|nav\w*|menu\w*|breadcrumbs?|sidebar|side-bar|widgets?"
+    r"|header|masthead|footer|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|pagination|pager|search|complementary|contentinfo)"
 )
+MARKED = re.compile(rf"""(?<![^\s"'_=-]){MARKS}(?![^\s"'_-])""", re.I)
+MARKED_WHOLE = re.compile(rf"""(?<![^\s"'=]){MARKS}(?![^\s"'])""", re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"[^"]*+"|'[^']*+'|[^\s"'>]++)""", re.I)
 MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-z][^>]*+>""", re.I | re.S
@@ -53,13 +57,14 @@ def page_lines(html: str) -> list[tuple[str, bool, int]]:
     lines: list[tuple[str, bool, int]] = []
     held: list[str] = []
     linked = articles = at = k = 0
-    in_link = False
+    in_link, block, headed = False, "", -1  # headed: the tag that closes the header of an article
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(held)).split())
-        if text:
-            lines.append((text, articles > 0, linked))
+        if text and (k > headed or block in HEADINGS):  # of such a header, the headline is main text
+            only_link = linked >= len(text)
+            lines.append((text, articles > 0, linked if block != "p" or only_link else 0))
         held.clear()
         linked = 0
 
@@ -71,10 +76,13 @@ def page_lines(html: str) -> list[tuple[str, bool, int]]:
             break
         tag = tags[k]
         at, name, closes = tag.end(), (tag[3] or "").lower(), bool(tag[2])
-        marked = not closes and tag[4] and name not in ("html", "body") and name not in EMPTY and any(map(MARKED.search, NAMED.findall(tag[4])))
+        marked = not closes and tag[4] and name not in ("html", "body") and name not in EMPTY and names_other_part(name, tag[4])
         if marked:  # the words also stand on what surrounds the main text, such as a layout with a sidebar
             marked = not any(k <= x < ends[k] for x in stories) and 2 * (texts[ends[k]] - texts[k]) <= texts[-1]
-        if not closes and name in ASIDE or marked:
+        if name == "header" and not closes and articles and not marked:
+            flush()
+            headed = max(headed, ends[k])
+        elif not closes and name in ASIDE or marked:
             flush()
             lines.append(("", articles > 0, 0))
             k = ends[k]
@@ -83,8 +91,9 @@ def page_lines(html: str) -> list[tuple[str, bool, int]]:
             continue
         if name == "a":
             in_link = not closes
-        elif name in BLOCKS:
+        elif name in BLOCKS or name == "header":
             flush()
+            block = block if name == "br" else "" if closes else name
         if name in ("article", "main"):
             articles = max(0, articles + (-1 if closes else 1))
         k += 1
@@ -92,6 +101,13 @@ def page_lines(html: str) -> list[tuple[str, bool, int]]:
     return lines
 
 
+def names_other_part(name: str, attributes: str) -> bool:
+    """Whether an element's class, id or role marks it as a part without main text."""
+    words = MARKED_WHOLE if name in TEXTS else MARKED
+    found = [x.lower() for named in NAMED.findall(attributes) for x in words.findall(named)]
+    return any(x != "header" or name not in HEADINGS for x in found)
+
+
 def part_ends(tags: list[re.Match]) -> list[int]:
     """For each opening tag, the number of the tag that closes its element. One that is never closed ends where an article begins, or at once."""
     ends, opened = [0] * len(tags), defaultdict(list)

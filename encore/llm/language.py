@@ -8,7 +8,7 @@ gets the language in which its words are the most probable.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -21,29 +21,34 @@ from encore.llm.tokens import load_encoding, piece_encoder, rank_file
 from encore.llm.words import find_words, run_hashes, text_slices
 from encore.sources.tables import read_table
 
-#: Longest word in bytes; a longer one is scored in parts. A piece may be as long as a word and the blank before it.
-WORD_BYTES = 48
-PIECE_BYTES = WORD_BYTES + 1
-#: Words whose scores a worker remembers, and words scored together; these bound its memory, not the result.
-REMEMBERED, TOGETHER = 400_000, 4096
+#: Words whose scores a worker remembers, and bytes that words are padded to when scored together; these bound its memory, not the result.
+REMEMBERED, TOGETHER_BYTES = 400_000, 1 << 18
+#: Bytes of a word after which its probabilities are scaled up, so that those of long words don't vanish.
+SCALED_EVERY = 16
 #: ASCII characters other than letters separate words.
 NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
+#: Marks, symbols and spaces beyond ASCII do so, too.
+MARKS = r"[^\x00-\x7F\p{L}\p{M}]+"
 UNKNOWN = "und"
 
 
 @lru_cache(maxsize=2)
-def vocabulary(ranks: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the vocabulary's pieces in ascending order, their ids, and a filter of the hashes' top 22 bits."""
+def vocabulary(ranks: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Hashes of the vocabulary's pieces in ascending order, their ids, a filter of the hashes' top 22 bits, and the longest piece's bytes."""
     encoding = load_encoding(ranks)
     pieces = [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
     sizes = np.array([len(x) for x in pieces])
     ends = np.cumsum(sizes)
     hashes = run_hashes(np.frombuffer(b"".join(pieces), np.uint8), ends - sizes, ends)
-    short = np.flatnonzero(sizes <= PIECE_BYTES)
-    short = short[np.argsort(hashes[short])]
+    order = np.argsort(hashes)
     present = np.zeros(1 << 22, bool)
-    present[(hashes[short] >> np.uint64(42)).astype(np.int64)] = True
-    return hashes[short], short, present
+    present[(hashes >> np.uint64(42)).astype(np.int64)] = True
+    return hashes[order], order, present, int(sizes.max())
+
+
+def spaced_words(texts: pa.Array) -> pa.Array:
+    """Texts with a space for each stretch of punctuation beyond ASCII, which separates words as other punctuation does."""
+    return pc.replace_substring_regex(texts, MARKS, " ")
 
 
 class LanguageModel:
@@ -62,15 +67,23 @@ class LanguageModel:
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         """Logarithm of each word's probability in each language, summed over all its segmentations."""
-        hashes, ids, present = vocabulary(self.ranks)
-        words = [b" " + x for x in words]
+        scores = np.empty((len(words), len(self.languages)))
         order = sorted(range(len(words)), key=lambda k: -len(words[k]))
-        sizes = np.array([len(words[k]) for k in order])
-        data = np.frombuffer(b"".join(words[k] for k in order), np.uint8)
+        while order:  # words of similar length together, the longest first
+            n = max(1, TOGETHER_BYTES // (len(words[order[0]]) + 1))
+            scores[order[:n]] = self.scores_together([b" " + words[k] for k in order[:n]])
+            order = order[n:]
+        return scores
+
+    def scores_together(self, words: list[bytes]) -> np.ndarray:
+        """The scores of words in order of length, the longest first."""
+        hashes, ids, present, longest = vocabulary(self.ranks)
+        sizes = np.array([len(x) for x in words])
+        data = np.frombuffer(b"".join(words), np.uint8)
         start = np.cumsum(sizes) - sizes
         place = np.arange(len(data)) - np.repeat(start, sizes)  # of a byte in its word
-        ending: dict[int, np.ndarray] = {}  # for each length that occurs, the piece that ends at a byte
-        for length in range(1, min(PIECE_BYTES, int(sizes[0])) + 1):
+        ending: list[list[tuple[int, np.ndarray]]] = [[] for _ in range(int(sizes[0]) + 1)]  # for each place, lengths of pieces that end there
+        for length in range(1, min(longest, int(sizes[0])) + 1):
             at = np.flatnonzero(place >= length - 1)
             found = run_hashes(data, at - length + 1, at + 1)
             likely = present[(found >> np.uint64(42)).astype(np.int64)]
@@ -78,29 +91,31 @@ class LanguageModel:
             rank = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
             real = hashes[rank] == found
             if real.any():
-                ending[length] = np.full(len(data), len(self.share) - 1, np.int32)
-                ending[length][at[real]] = ids[rank[real]]
+                piece = np.full(len(data), len(self.share) - 1, np.int32)
+                piece[at[real]] = ids[rank[real]]
+                for end in np.unique(place[at[real]]).tolist():
+                    ending[end + 1].append((length, piece))
         forward = np.zeros((int(sizes[0]) + 1, len(words), len(self.languages)))
         forward[0] = 1
+        scale = np.zeros((len(words), len(self.languages)))
         for end in range(1, int(sizes[0]) + 1):
             n = int(np.searchsorted(-sizes, -end, "right"))  # words of this length or more come first
-            for length, piece in ending.items():
-                if length <= end:
-                    forward[end, :n] += forward[end - length, :n] * self.share[piece[start[:n] + end - 1]]
-        scores = np.empty((len(words), len(self.languages)))
-        scores[order] = np.log(np.maximum(forward[sizes, np.arange(len(words))], 1e-300))
-        return scores
+            for length, piece in ending[end]:
+                forward[end, :n] += forward[end - length, :n] * self.share[piece[start[:n] + end - 1]]
+            if end % SCALED_EVERY == 0:
+                reached = forward[max(0, end + 1 - longest) : end + 1, :n]  # what later pieces go on from
+                most = reached.max(0)
+                most[most == 0] = 1
+                scale[:n] += np.log(most)
+                reached /= most
+        return np.log(np.maximum(forward[sizes, np.arange(len(words))], 1e-300)) + scale
 
     def text_scores(self, texts: pa.Array) -> np.ndarray:
         """Summed word scores of each text in each language."""
         out = [np.zeros((0, len(self.languages)))]
-        for _, _, data, bounds in text_slices(pc.utf8_lower(texts)):
+        for _, _, data, bounds in text_slices(spaced_words(pc.utf8_lower(texts))):
             words = find_words(data, bounds, NO_LETTERS, lower=False)
-            parts = np.maximum(-(-(words.end - words.start) // WORD_BYTES), 1)
-            nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            start = np.repeat(words.start, parts) + nth * WORD_BYTES
-            end = np.minimum(np.repeat(words.end, parts), start + WORD_BYTES)
-            hashes, first, which = np.unique(run_hashes(data, start, end) if len(start) else words.hash, return_index=True, return_inverse=True)
+            hashes, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
             if len(self.hash) + len(hashes) > REMEMBERED:
                 self.forget()
             at = np.searchsorted(self.hash, hashes)
@@ -108,13 +123,11 @@ class LanguageModel:
             new[at < len(self.hash)] = self.hash[at[at < len(self.hash)]] != hashes[at < len(self.hash)]
             if new.any():
                 raw = data.tobytes()
-                fresh = [raw[a:b] for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)]
-                scores = np.concatenate([self.word_scores(fresh[k : k + TOGETHER]) for k in range(0, len(fresh), TOGETHER)])
+                scores = self.word_scores([raw[a:b] for a, b in zip(words.start[first[new]].tolist(), words.end[first[new]].tolist(), strict=True)])
                 self.hash, self.score = np.insert(self.hash, at[new], hashes[new]), np.insert(self.score, at[new], scores, 0)
             sums = np.zeros((len(which) + 1, len(self.languages)))
             np.cumsum(self.score[np.searchsorted(self.hash, hashes)[which]], 0, out=sums[1:])
-            edges = np.r_[0, np.cumsum(parts)][words.first]
-            out.append(sums[edges[1:]] - sums[edges[:-1]])
+            out.append(sums[words.first[1:]] - sums[words.first[:-1]])
         return np.concatenate(out)
 
 
@@ -176,16 +189,20 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def keep_identified(docs: DataFrame, ranks: str) -> DataFrame:
-    """The rows of ``docs``, all columns kept, whose text is in some language.
+def keep_identified(docs: DataFrame, ranks: str, wanted: Sequence[str] | None = None, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text is in a ``wanted`` language, by default any that was learned; ``lang`` becomes that language.
 
-    Where no language could be learned, these are all texts with a letter.
+    Texts without a letter go, and so do those whose language is less probable
+    than ``least_score``. Where no language could be learned, all texts with a
+    letter stay as they are. An empty table gives an empty one.
     """
     found = "language_of_text"
     model = learn_languages(docs.where(~held_out()), ranks)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.withColumn(found, identify("text", model)).where(F.col(found).lang != UNKNOWN).drop(found)
+    known = F.col(found).lang.isin([x for x in model.languages if wanted is None or x in wanted])
+    kept = docs.withColumn(found, identify("text", model)).where(known & (F.col(found).score >= least_score))
+    return kept.withColumn("lang", F.col(found).lang).drop(found)
 
 
 def run_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -111,19 +111,29 @@ def shrunk(groups: DataFrame, name: str) -> DataFrame:
     return groups.withColumn(name, (F.col("good") + weight * F.col("prior")) / (F.col("n") + weight))
 
 
-def scored_documents(docs: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang", least_score: float = 0.5) -> DataFrame:
+def labelled_sample(quality: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` of the labels (doc_id, good), chosen by a hash of doc_id; all if there are no more. Small enough to broadcast."""
+    share = F.least(F.lit(1.0), F.lit(float(rows)) / quality.agg(F.count("*")).scalar())
+    return F.broadcast(quality.where(F.pmod(F.xxhash64("doc_id", F.lit("word evidence")), F.lit(1 << 20)) < share * (1 << 20)))
+
+
+def scored_documents(docs: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang", least_score: float = 0.5, word_rows: int = 20_000) -> DataFrame:
     """Per document its ``score``, the probability that it is good, and whether it is ``kept``.
 
     ``labels`` has doc_id, quality (1 good, 0 bad) and toxic (1 or 0) for some
     documents. Toxic ones are bad whatever their quality; other rows without
-    quality are ignored, and of several for one document the mean counts. ``text_evidence`` is the classifier's log-odds, ``place_share`` the
+    quality are ignored, and of several for one document the mean counts. What words
+    tell is learned from about ``word_rows`` labelled documents, so their texts are
+    read but never shuffled; everything else from all of them. ``text_evidence`` is the classifier's log-odds, ``place_share`` the
     posterior share of its site's section. Null sites and sections are places of
     their own, null texts count as empty, and repeated rows give repeated rows.
-    Without any labels every score is 0.5 and all are kept.
+    Without any labels every score is 0.5 and all are kept. An empty table of
+    documents gives an empty one.
     """
     good = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality"))
     quality = labels.select("doc_id", good.alias("good")).where("doc_id is not null and good is not null").groupBy("doc_id").agg(F.avg("good").alias("good"))
-    words = summed_words("text", word_evidence(docs.select("doc_id", "text").join(quality, "doc_id")))
+    quality = materialize(quality)
+    words = summed_words("text", word_evidence(docs.select("doc_id", "text").join(labelled_sample(quality, word_rows), "doc_id")))
     counted = docs.select("doc_id", F.col(site).cast("string").alias("site"), F.col(section).cast("string").alias("section"), clean_text("text", with_text=False).alias("counts"), words.alias("words"))
     described = materialize(counted.select("doc_id", "site", "section", "words", "counts.*").select("doc_id", "site", "section", "words", features().alias("features")))
     labelled = described.join(quality, "doc_id")

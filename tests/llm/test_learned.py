@@ -31,14 +31,14 @@ def test_word_probability_sums_all_segmentations():
     pieces = {encoding.decode_single_token_bytes(i): share[i] for i in range(encoding.n_vocab)}
 
     def total(word: bytes) -> np.ndarray:
-        if not word:
-            return np.ones(2)
-        starts = range(1, min(len(word), language.PIECE_BYTES) + 1)
-        return sum((pieces[word[:k]] * total(word[k:]) for k in starts if word[:k] in pieces), np.zeros(2))
+        sums = [np.ones(2, np.longdouble)]
+        for end in range(1, len(word) + 1):
+            sums.append(sum((sums[k] * pieces[word[k:end]] for k in range(end) if word[k:end] in pieces), np.zeros(2, np.longdouble)))
+        return sums[-1]
 
-    words = [b"the", "été".encode(), b"a", b"inter", b"zq"]
+    words = [b"the", "été".encode(), b"a", b"inter", b"zq", ("数据处理" * 7)[:27].encode(), b"internationalisation" * 40, b"the" * 11]
     got = language.LanguageModel(ranks, ["x", "y"], share).word_scores(words)
-    assert np.allclose(got, [np.log(total(b" " + x)) for x in words])
+    assert np.allclose(got, np.array([np.log(total(b" " + x)) for x in words], float))
 
 
 def test_long_pieces_count():

@@ -189,6 +189,32 @@ def test_main_text_inside_marked_elements():
         assert extraction.main_text(page) == ("Short." if "Short" in page else words)
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ("<figure><img src=a><figcaption>A bridge at night.</figcaption></figure>", "A bridge at night."),
+        ("<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds.</p>", "So x=1 holds."),
+        ("<h2 class='section-header'>Second part</h2>", "Second part"),
+        ("<h2 class='header'>Third part</h2>", "Third part"),
+        ("<p class='related-work'>Others did this before.</p>", "Others did this before."),
+        ("<p><a href=x>The whole announcement of the story</a> is online.</p>", "The whole announcement of the story is online."),
+        ("<p class='ad'>Buy now</p>", ""),
+        ("<div class='ad-banner'>Buy now</div>", ""),
+        ("<ul class='main-menu'><li><a href=x>Start</a></li></ul>", ""),
+    ],
+)
+def test_parts_of_the_main_text(part, text):
+    words = " ".join(["Some words of the story."] * 10)
+    story = f"<p>{words[:124]}</p>"
+    for page in (f"<header>Site name</header><article>{story}{part}{story}</article>", f"<div class='page-header'>Site name</div><div>{story}{part}{story}</div>"):
+        assert extraction.main_text(page) == " ".join(x for x in (words[:124], text, words[:124]) if x)
+
+
+def test_headline_in_the_header_of_an_article():
+    page = "<header><h1>Site</h1></header><article><header><h1>The <a href=x>headline</a></h1><p>By A. Writer</p><nav>Top</nav></header><p>Text.</p></article>"
+    assert extraction.main_text(page) == "The headline Text."
+
+
 def test_main_text_keeps_short_lines_at_its_end():
     story = "".join(f"<p>{'Some words of the story. ' * 5}</p>" for _ in range(4))
     closing = [f"Line {k}" for k in range(9)]
