@@ -1,6 +1,6 @@
 """A text corpus made ready for training, stage by stage.
 
-Documents without a language go, then near duplicates, then passages that other
+Documents without a clear language go, and the others are named by theirs, then near duplicates, then passages that other
 documents have too, then documents with benchmark passages; the rest is encoded.
 Every stage's result is written before the next one starts, so a lost executor
 or a stopped run never costs more than one stage.
@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import decontamination, language, near_duplicates, repeats, tokens
-from encore.session import scratch_location
+from encore.session import scratch_location, session_setting
 from encore.sources.tables import read_table
 
 
 #: Rows that Spark hands to Python at once. Documents are long, and its default of 10,000 would hold too much text in memory.
 ROWS_AT_ONCE = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def with_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in which a language was found."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)  # for all stages, in which this one comes first
+    """Documents in a language that the corpus teaches, with that language as their ``lang``."""
+    spark.conf.set(BATCH_SETTING, ROWS_AT_ONCE)  # for all stages, in which this one comes first; run() restores it
     return language.keep_identified(docs, tokens.rank_file())
 
 
@@ -59,8 +60,9 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the documents of a data folder. Their results stay in the shared checkpoint folder."""
     docs = read_table(spark, root, "documents")
-    for name, stage in STAGES:
-        path = scratch_location(spark, name.replace(" ", "-"))
-        stage(spark, docs, root).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with session_setting(spark, BATCH_SETTING, str(ROWS_AT_ONCE)):
+        for name, stage in STAGES:
+            path = scratch_location(spark, name.replace(" ", "-"))
+            stage(spark, docs, root).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
