@@ -8,7 +8,7 @@ a shingle among the first fifth of either. The steps are:
 1. Count shingles roughly, in a table of fixed size, to know the frequent ones.
 2. Collapse documents with equal sets, and sets with equal prefix and size.
 3. Bring together the groups that share a prefix shingle, under one of them.
-4. Compare small samples of the sets there, and leave out what can't be similar.
+4. Compare counts of the sets' hashes by range there, and leave out what can't be similar.
 5. Fetch one text of each set left, compare the sets, and keep links that span
    each cluster.
 6. Join the links into components and name each by its smallest doc_id.
@@ -32,9 +32,6 @@ from encore.sources.tables import read_table
 CELLS = 1 << 20
 #: Shingles among which those that occur twice are looked for and counted.
 COUNTED_TOGETHER = 4_000_000
-#: A set's sample: so many of its least hashes, or all if it has fewer. Of similar sets' samples four fifths agree on
-#: average, and fewer than two fifths in less than one pair of ten billion; only those are left out.
-SAMPLE, SAMPLE_SHARE = 64, 0.4
 #: Texts, and characters of text, that are compared in one piece of a cluster. Larger clusters are compared piece by piece.
 PIECE_TEXTS = 1024
 PIECE_CHARS = 8_000_000
@@ -68,6 +65,38 @@ class ShingleOrder:
         return keys[: prefix_length(len(keys), percent)]
 
 
+def range_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many hashes of a set lie in each of equal ranges, 255 at most. There are 4 to 8 hashes for each range, on average."""
+    bits = (len(shingles) >> 3).bit_length()
+    where = (shingles >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+    return np.minimum(np.bincount(where, minlength=1 << bits), 255).astype(np.uint8)
+
+
+def may_be_similar(ranges: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For every two sets whether their sizes and counts per range allow a similarity of ``percent``.
+
+    Sets differ in at least as many hashes as their counts do in all. So no two
+    similar sets are ever told apart; most others are.
+    """
+    order = np.argsort(sizes, kind="stable")
+    out = np.eye(len(sizes), dtype=bool)
+    halved: dict[int, np.ndarray] = {}  # the counts of all sets in this order, for each number of ranges; zeros where a set has fewer
+    for width in {len(x) for x in ranges}:
+        held = halved[width] = np.zeros((len(sizes), width), np.int16)
+        for k, i in enumerate(order.tolist()):
+            if len(ranges[i]) >= width:
+                held[k] = ranges[i].reshape(width, -1).sum(1, dtype=np.int64).clip(max=255)
+    ordered = sizes[order]
+    ends = np.searchsorted(percent * ordered, 100 * ordered, "right")
+    for k, i in enumerate(order.tolist()):
+        others = slice(k + 1, int(ends[k]))
+        held = halved[len(ranges[i])]
+        apart = np.abs(held[others] - held[k]).sum(1, dtype=np.int64)
+        near = order[others][(100 + percent) * apart <= (100 - percent) * (ordered[others] + ordered[k])]
+        out[i, near] = out[near, i] = True
+    return out
+
+
 def set_key(shingles: np.ndarray) -> int:
     """A number for a set of hashes, equal for equal sets."""
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
@@ -138,12 +167,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
             rows = []
             for shingles in shingle_sets(batch["text"], size):
                 n = len(shingles)
-                sample = (shingles[:SAMPLE] >> np.uint64(20)).astype(np.uint32).tobytes()
-                rows.append((n, set_key(shingles), set_key(order.value.prefix(shingles, percent)) ^ n, sample) if n else (0, None, None, None))
-            counts, sets, groups, samples = zip(*rows, strict=True) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n": pa.array(counts, pa.int64()), "set": pa.array(sets, pa.int64()), "prefix": pa.array(groups, pa.int64()), "sample": pa.array(samples, pa.binary())})
+                rows.append((n, set_key(shingles), set_key(order.value.prefix(shingles, percent)) ^ n, range_counts(shingles).tobytes()) if n else (0, None, None, None))
+            counts, sets, groups, ranges = zip(*rows, strict=True) if rows else ((), (), (), ())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n": pa.array(counts, pa.int64()), "set": pa.array(sets, pa.int64()), "prefix": pa.array(groups, pa.int64()), "ranges": pa.array(ranges, pa.binary())})
 
-    described = materialize(docs.mapInArrow(describe, "doc_id bigint, n bigint, set bigint, prefix bigint, sample binary"))
+    described = materialize(docs.mapInArrow(describe, "doc_id bigint, n bigint, set bigint, prefix bigint, ranges binary"))
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,10 +203,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     clusters = pairs.union(pairs.select("head", F.col("head").alias("prefix")).distinct())
 
     # one text for each set of shingles, wherever its group has come together with others
-    sets = described.where("doc_id is not null and set is not null").groupBy("prefix", "set", "n", "sample").agg(F.min("doc_id").alias("doc_id"))
+    sets = described.where("doc_id is not null and set is not null").groupBy("prefix", "set", "n", "ranges").agg(F.min("doc_id").alias("doc_id"))
     alike = sets.groupBy("prefix").agg(F.count("*").alias("sets")).where("sets > 1").select(F.col("prefix").alias("head"), "prefix")
-    members = clusters.union(alike).distinct().join(sets, "prefix").select("head", "set", "n", "doc_id", "sample")
-    likely = materialize(likely_members(members))
+    members = clusters.union(alike).distinct().join(sets, "prefix").select("head", "set", "n", "doc_id", "ranges")
+    likely = materialize(likely_members(members, percent))
     links = compare_texts(likely, named, percent, size)
 
     found = components(links)
@@ -215,14 +243,14 @@ def jobs_of(batches: Iterator[pa.RecordBatch], read: Callable[[pa.RecordBatch],
     yield [held]
 
 
-def likely_members(members: DataFrame) -> DataFrame:
-    """Members that may be similar to another one, by their samples, under the least set of those they are connected with.
+def likely_members(members: DataFrame, percent: int) -> DataFrame:
+    """Members that may be similar to another one, by their counts per range, under the least set of those they are connected with.
 
     The same texts often come together under several heads; here they become one cluster.
     """
 
     def read(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for name, n, doc, sample in zip(*(batch[x].to_pylist() for x in ("set", "n", "doc_id", "sample")), strict=True):
+        for name, n, doc, sample in zip(*(batch[x].to_pylist() for x in ("set", "n", "doc_id", "ranges")), strict=True):
             yield name, np.frombuffer(sample, np.uint32), n, doc
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,13 +259,12 @@ def likely_members(members: DataFrame) -> DataFrame:
             for held in jobs:
                 held = sorted({x[0]: x for x in held}.values(), key=lambda x: x[0])
                 if len(held) > 1:
-                    sizes = np.array([len(x[1]) for x in held])
-                    part = first_connected(shared_counts([x[1] for x in held]) >= SAMPLE_SHARE * np.minimum(sizes[:, None], sizes[None, :]))
+                    part = first_connected(may_be_similar([x[1] for x in held], np.array([x[2] for x in held]), percent))
                     joined = np.bincount(part, minlength=len(held)) > 1
                     rows |= {(held[k][0], name, n, doc) for k, (name, _, n, doc) in zip(part.tolist(), held, strict=True) if joined[k]}
             yield pa.RecordBatch.from_pydict({x: pa.array(column, pa.int64()) for x, column in zip(("head", "set", "n", "doc_id"), zip(*rows, strict=True) if rows else [()] * 4, strict=True)})
 
-    dealt = in_pieces(members).select("job", "set", "n", "doc_id", "sample").repartition("job").sortWithinPartitions("job", "set")
+    dealt = in_pieces(members).select("job", "set", "n", "doc_id", "ranges").repartition("job").sortWithinPartitions("job", "set")
     return dealt.mapInArrow(choose, "head bigint, set bigint, n bigint, doc_id bigint").distinct()
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from encore.llm import near_duplicates, repeats
@@ -78,6 +79,23 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, seed, piece):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted({x for _, x in want.values()})
 
 
+def test_similar_sets_are_never_left_out():
+    draw = np.random.default_rng(6)
+    for n in (1, 5, 9, 40, 63, 64, 300, 3000):
+        first = draw.integers(0, 1 << 64, n, np.uint64)
+        sets = [first]
+        for share in (0, 0.02, 0.1, 0.11, 0.2, 0.5, 1):
+            gone = int(share * n)
+            sets += [np.concatenate([first[gone:], draw.integers(0, 1 << 64, gone, np.uint64)]), first[gone:], np.concatenate([first, draw.integers(0, 1 << 64, gone, np.uint64)])]
+        sets = [x for x in sets if len(x)]
+        found = near_duplicates.may_be_similar([near_duplicates.range_counts(x) for x in sets], np.array([len(x) for x in sets]), 80)
+        for i, a in enumerate(sets):
+            for k, b in enumerate(sets):
+                shared = len(np.intersect1d(a, b))
+                assert found[i, k] or 100 * shared < 80 * (len(a) + len(b) - shared)
+        assert n < 300 or not found.all()
+
+
 def plain_repeats(rows, least):
     own = {name: words(text) for name, text in rows if name is not None}
     where: dict[tuple, set[int]] = {}
