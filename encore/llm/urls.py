@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.session import materialize
 from encore.sources.tables import read_table
 
 #: Host and path prefix, and the verdict on the urls below it.
@@ -25,8 +26,6 @@ RULES = (
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 )
-#: Path segments that the tree tells apart; deeper ones are not looked at.
-DEPTH = 3
 #: A level with more branches than this, and fewer pages for each, is one of names and numbers.
 BRANCHES, PAGES_PER_BRANCH = 20, 5
 #: Labelled pages that the level above counts for in a branch's share.
@@ -60,31 +59,32 @@ def path_templates(paths: DataFrame) -> DataFrame:
     """Template and smoothed share of blocked pages for each ``host`` and ``shape`` of path.
 
     ``paths`` has one row for each of them, with its ``pages`` and how many of
-    these are ``labelled`` and ``blocked``.
+    these are ``labelled`` and ``blocked``. The tree grows by one segment at a
+    time, down to the deepest path. Totals are aggregated for each branch and
+    joined back, so a host with very many paths is spread over all tasks.
     """
     everything = paths.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("share")).scalar()
-    tree = paths.withColumns({"node": F.lit(""), "share": F.coalesce(everything, F.lit(0.0)), "segments": F.split("shape", "/")})
-    for depth in range(DEPTH + 1):
-        if depth:  # the root stands for the whole host
-            level = Window.partitionBy("host", "node")
-            segment = F.try_element_at("segments", F.lit(depth + 1))
-            branches, pages = F.approx_count_distinct("segment").over(level), F.sum("pages").over(level)
-            varies = (branches > BRANCHES) & (pages < PAGES_PER_BRANCH * branches)
-            tree = tree.withColumn("segment", segment).withColumn("segment", F.when(varies, "*").otherwise(F.col("segment")))
-            tree = tree.withColumn("branch", F.when(F.col("segment").isNull(), F.col("node")).otherwise(F.concat("node", F.lit("/"), "segment")))
-        else:
-            tree = tree.withColumn("branch", F.col("node")).withColumn("segment", F.lit(None).cast("string"))
-        branch = Window.partitionBy("host", "node", "branch")
-        tree = tree.withColumns({"n": F.sum("labelled").over(branch), "k": F.sum("blocked").over(branch)})
-        apart = F.abs(F.col("k") - F.col("n") * F.col("share")) > DEVIATIONS * F.sqrt(F.col("n") * F.col("share") * (1 - F.col("share")))
+    tree = materialize(paths.withColumns({"node": F.lit(""), "share": F.coalesce(everything, F.lit(0.0)), "segments": F.split("shape", "/")}))
+    deepest = tree.agg(F.max(F.size("segments"))).first()[0] or 0
+    for depth in range(deepest):
+        # the root stands for the whole host; a path that has ended stays where it is
+        tree = tree.withColumn("segment", F.when(F.lit(depth > 0), F.coalesce(F.try_element_at("segments", F.lit(depth + 1)), F.lit("/"))).otherwise(F.lit("")))
+        branches = tree.groupBy("host", "node", "segment").agg(*(F.sum(x).alias(x) for x in ("pages", "labelled", "blocked")))
+        named = F.col("segment") != "/"
+        levels = branches.groupBy("host", "node").agg(F.count_if(named).alias("names"), F.sum(F.when(named, F.col("pages"))).alias("named_pages"), F.count("*").alias("branches"))
+        varies = (F.col("names") > BRANCHES) & (F.col("named_pages") < PAGES_PER_BRANCH * F.col("names"))
+        branches = branches.join(levels, ["host", "node"]).withColumn("branch", F.when(varies & named, "*").otherwise(F.col("segment")))
+        totals = branches.groupBy("host", "node", "branch").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
+        known = branches.select("host", "node", "segment", "branch", "branches").join(totals, ["host", "node", "branch"])
+        tree = tree.join(known, ["host", "node", "segment"])
+        # the only branch of a node has the very pages that were counted there
+        differs = F.abs(F.col("k") - F.col("n") * F.col("share")) > DEVIATIONS * F.sqrt(F.col("n") * F.col("share") * (1 - F.col("share")))
+        apart = differs & ((F.col("branches") > 1) | F.lit(depth == 0))
         own = (F.col("k") + PRIOR_PAGES * F.col("share")) / (F.col("n") + PRIOR_PAGES)
-        tree = tree.withColumn("apart", apart)
-        tree = tree.withColumns(
-            {
-                "node": F.when(F.col("segment").isNull() | F.col("apart"), F.col("branch")).otherwise(F.concat("node", F.lit("/*"))),
-                "share": F.when(F.col("apart"), own).otherwise(F.col("share")),
-            }
-        )
+        ended = F.col("segment").isin("", "/")
+        node = F.when(ended, F.col("node")).otherwise(F.concat("node", F.lit("/"), F.when(apart | (F.col("branches") == 1), F.col("branch")).otherwise("*")))
+        tree = tree.select("host", "shape", "pages", "labelled", "blocked", "segments", node.alias("node"), F.when(apart & (F.col("segment") != "/"), own).otherwise(F.col("share")).alias("share"))
+        tree = materialize(tree)
     return tree.select("host", "shape", F.col("node").alias("template"), "share")
 
 
@@ -94,15 +94,15 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, most
     Where no rule fits, the page's ``template`` decides: it is blocked if its
     smoothed share of blocked pages (``blocked_share``) is above
     ``most_blocked``. Without any labelled page everything else is allowed.
-    Repeated rows give repeated rows; null urls have an empty host and path.
+    Repeated rows give repeated rows; null urls have an empty host and path. An
+    empty table gives an empty one.
     """
     verdicts = reduce(lambda column, x: column.when(F.col("rule") == x[0], x[1]), rules, F.when(F.lit(False), ""))
     host, path = host_and_path("url")
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("ruled", verdicts)
-    # a segment with a digit is a number, date or id; what follows the last level doesn't count
-    segments = F.slice(F.split("path", "/"), 1, DEPTH + 1)
-    shape = F.array_join(F.transform(segments, lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x)), "/")
+    # a segment with a digit is a number, date or id
+    shape = F.array_join(F.transform(F.split("path", "/"), lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x)), "/")
     urls = urls.withColumn("shape", shape)
     paths = urls.groupBy("host", "shape").agg(F.count("*").alias("pages"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked"))
     judged = urls.join(path_templates(paths), ["host", "shape"], "left")

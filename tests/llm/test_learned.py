@@ -142,6 +142,15 @@ def test_templates_learn_from_the_rules_verdicts(spark):
     assert math.isclose(got["http://new.net/"].blocked_share, 0.4)
 
 
+def test_deep_branches_are_told_apart(spark):
+    rules = (("x.com/a/b/c/d/bad/e", "block"), ("x.com/a/b/c/d/good/e", "allow"))
+    made = [f"http://x.com/a/b/c/d/{side}/e{name}" for side in ("bad", "good") for name in "pqrst" * 8]
+    made += ["http://x.com/a/b/c/d/bad/other", "http://x.com/a/b/c/d/good/other", "http://x.com/" + "y/" * 30]
+    got = {made[r.page_id]: r for r in urls.judged_urls(pages(spark, made), rules).collect()}
+    assert got[made[-3]].verdict == "block" and got[made[-2]].verdict == "allow"
+    assert got[made[-3]].template.startswith("/a/b/c/d/bad")
+
+
 def test_url_filter_runs_without_python(spark):
     plan = urls.judged_urls(pages(spark, ["http://a.com/fr/1"]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Cartesian" not in plan
