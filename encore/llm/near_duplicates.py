@@ -250,8 +250,8 @@ def likely_members(members: DataFrame, percent: int) -> DataFrame:
     """
 
     def read(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for name, n, doc, sample in zip(*(batch[x].to_pylist() for x in ("set", "n", "doc_id", "ranges")), strict=True):
-            yield name, np.frombuffer(sample, np.uint32), n, doc
+        for name, n, doc, ranges in zip(*(batch[x].to_pylist() for x in ("set", "n", "doc_id", "ranges")), strict=True):
+            yield name, np.frombuffer(ranges, np.uint8), n, doc
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for jobs in jobs_of(batches, read):

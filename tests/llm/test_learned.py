@@ -148,7 +148,7 @@ def test_deep_branches_are_told_apart(spark):
     made += ["http://x.com/a/b/c/d/bad/other", "http://x.com/a/b/c/d/good/other", "http://x.com/" + "y/" * 30]
     got = {made[r.page_id]: r for r in urls.judged_urls(pages(spark, made), rules).collect()}
     assert got[made[-3]].verdict == "block" and got[made[-2]].verdict == "allow"
-    assert got[made[-3]].template.startswith("/a/b/c/d/bad")
+    assert got[made[-3]].template.startswith("/*/*/*/*/bad")  # an only branch is as good as any
 
 
 def test_url_filter_runs_without_python(spark):
