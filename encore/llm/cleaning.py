@@ -1,14 +1,18 @@
 """Line-first text cleaning and the counts that judge a whole text.
 
-Every line is judged by itself: menus (many short items between separators),
-lines full of symbols, shouting, and boilerplate phrases go, as do repeats of an
-earlier line. A document is kept if enough of its words are left, and if it is
-long enough and does not mostly repeat itself.
+Every line is judged by itself: menus (many short items between separators, or
+nothing but capitalised words), long lines without any punctuation, lines full of
+symbols, shouting, and boilerplate phrases go, as do repeats of an earlier line.
+A document is kept if enough of its words are left, and if it is long enough and
+does not mostly repeat itself.
+
+That a line recurs in many documents says nothing against it here: quotations and
+common sentences do so too.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,8 @@ from encore.llm.words import find_words, mix, text_slices, window_hashes
 from encore.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
-#: Phrases of licence, consent and navigation lines.
+WIDE_MARKS = "…。、，！？：；"
+#: Phrases of licence, consent and subscription lines, in English, German, French and Spanish.
 BOILERPLATE = (
     "all rights reserved",
     "licensed under the",
@@ -32,9 +37,62 @@ BOILERPLATE = (
     "subscribe to our newsletter",
     "sign up for our",
     "lorem ipsum",
+    "alle rechte vorbehalten",
+    "lizenziert unter",
+    "allgemeine geschäftsbedingungen",
+    "nutzungsbedingungen",
+    "datenschutzerklärung",
+    "verwendet cookies",
+    "verwenden cookies",
+    "aktivieren sie javascript",
+    "newsletter abonnieren",
+    "tous droits réservés",
+    "sous licence",
+    "conditions d'utilisation",
+    "mentions légales",
+    "politique de confidentialité",
+    "utilise des cookies",
+    "utilisons des cookies",
+    "activer javascript",
+    "notre newsletter",
+    "todos los derechos reservados",
+    "bajo la licencia",
+    "bajo licencia",
+    "términos de uso",
+    "condiciones de uso",
+    "aviso legal",
+    "política de privacidad",
+    "utiliza cookies",
+    "utilizamos cookies",
+    "habilite javascript",
+    "nuestro boletín",
+)
+#: Links that stand alone on a line, in the same languages. Within a sentence they are ordinary words.
+LINKS = (
+    "read more",
+    "back to top",
+    "log in",
+    "sign in",
+    "weiterlesen",
+    "mehr lesen",
+    "nach oben",
+    "anmelden",
+    "lire la suite",
+    "haut de page",
+    "se connecter",
+    "leer más",
+    "volver arriba",
+    "iniciar sesión",
 )
 #: A boilerplate phrase fails lines of at most so many words; in longer ones it may be the subject.
 BOILERPLATE_WORDS = 30
+LINK_WORDS = max(len(x.split()) for x in LINKS) + 1
+#: Signs around a link.
+LINK_SIGNS = " \t\r.:>\u00bb\u203a\u2192\u2026".encode()
+#: Lines of so many words and more have some punctuation if they are text.
+UNPUNCTUATED_WORDS = 20
+#: Lines of so many words and more, all capitalised and without punctuation, are menus rather than headings.
+MENU_WORDS = 4
 #: Shares of a line's words above which it fails.
 SYMBOL_SHARE, SEPARATOR_SHARE, SHOUTED_SHARE = 0.3, 0.2, 0.5
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "kept_words")
@@ -46,6 +104,21 @@ def marks(data: np.ndarray, wanted: bytes) -> np.ndarray:
     return table[data]
 
 
+def wide_marks(data: np.ndarray) -> np.ndarray:
+    """Last bytes of punctuation outside ASCII: the ellipsis and the full-width signs of Chinese and Japanese."""
+    found = np.zeros(len(data), bool)
+    for sign in WIDE_MARKS:
+        a, b, c = sign.encode()
+        found[2:] |= (data[2:] == c) & (data[1:-1] == b) & (data[:-2] == a)
+    return found
+
+
+def accented_capital(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a capital letter from À to Þ begins at each position."""
+    following = data[np.minimum(at + 1, len(data) - 1)]
+    return (data[at] == 0xC3) & (following >= 0x80) & (following <= 0x9E) & (following != 0x97)
+
+
 def sums(flags: np.ndarray) -> np.ndarray:
     """Running totals, so that ``t[b] - t[a]`` counts the flags from a to b."""
     return np.append(0, np.cumsum(flags, dtype=np.int64))
@@ -62,6 +135,14 @@ def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return twice, before
 
 
+def found_in(data: bytes, phrases: tuple[str, ...]) -> Iterator[int]:
+    """Where each of the phrases occurs."""
+    for phrase in phrases:
+        wanted, at = phrase.encode(), -1
+        while (at := data.find(wanted, at + 1)) >= 0:
+            yield at
+
+
 def judge_lines(data: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """Counts of each text; then text, bytes and verdict of each line that has a word."""
     words = find_words(data, bounds, lower=False)
@@ -88,10 +169,18 @@ def judge_lines(data: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, np.ndar
     shouted = sums((a == b) & (a > 1))
     last = first + n
     fails = again | (odd_words[last] - odd_words[first] > SYMBOL_SHARE * n) | (bars[end] - bars[start] > SEPARATOR_SHARE * n) | ((shouted[last] - shouted[first] > SHOUTED_SHARE * n) & (n > 3))
-    phrases = re.compile("|".join(map(re.escape, BOILERPLATE)).encode())
-    at = np.searchsorted(start, [x.start() for x in phrases.finditer(data.tobytes().lower())], "right") - 1
-    if len(at):
-        fails[at[(at >= 0) & (n[at] <= BOILERPLATE_WORDS)]] = True
+    points = sums(marks(data, b".,;:!?") | wide_marks(data))
+    no_points = points[end] == points[start]
+    capitals = sums(upper[words.start] | accented_capital(data, words.start))
+    fails |= no_points & ((n >= UNPUNCTUATED_WORDS) | ((n >= MENU_WORDS) & (capitals[last] - capitals[first] == n)))
+
+    lowered = data.tobytes().lower()
+    at = np.searchsorted(start, np.fromiter(found_in(lowered, BOILERPLATE), np.int64), "right") - 1
+    fails[at[(at >= 0) & (n[at] <= BOILERPLATE_WORDS)]] = True
+    links = {x.encode() for x in LINKS}
+    for k in np.flatnonzero(n <= LINK_WORDS).tolist():
+        if lowered[start[k] : end[k]].strip(LINK_SIGNS) in links:
+            fails[k] = True
 
     def per_text(flags: np.ndarray, edges: np.ndarray) -> np.ndarray:
         total = sums(flags)

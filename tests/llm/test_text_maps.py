@@ -152,6 +152,26 @@ def test_lines_are_judged_one_by_one(spark):
     assert row.kept and row.clean == long
 
 
+def test_boilerplate_menus_and_lines_without_punctuation():
+    from encore.llm.words import text_slices
+
+    bad = [
+        "Tous droits réservés", "© 2020 Alle Rechte vorbehalten.", "Todos los derechos reservados", "Home News Shop Contact Login", "Accueil École Actualités Contact",
+        "read more", "Leer más »", "> Weiterlesen", "Diese Seite verwendet Cookies, um besser zu werden.", "cheap shoes " * 10,
+    ]
+    good = [
+        "I read more books than anyone.", "The Great Wall", "Neue Wege für Berlin", "Home News Shop Contact Login.", "a line of a text that was wrapped at eighty characters goes on below",
+        "In the end, " + "all of these words are part of one sentence " * 4, "我们今天去学校。", "word " * 40 + "The terms of use, as a subject, are fine.", "À",
+    ]
+    texts = pa.array([x for pair in zip(bad, good, strict=False) for x in pair] + bad[len(good):])
+    for size in (1, 1 << 20):
+        passing = []
+        for first, _, data, bounds in text_slices(texts, size):
+            _, owner, _, fine = cleaning.judge_lines(data, bounds)
+            passing += [texts[first + k].as_py() for k in owner[fine].tolist()]
+        assert passing == good
+
+
 PAGE = """<!DOCTYPE html><html><head><title>No</title><script>var t="</p>";</script></head><body class="has-sidebar">
 <nav><ul><li><a href="/x">Menu</a></li></ul></nav><div class="ad">Buy<div>now</div></div>
 <article><h1>Head &amp; line</h1><p>One<b>two</b>  three<br>four<p>5 &lt; 6<aside>no</aside>
