@@ -47,15 +47,15 @@ def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     return df.select(relative_path(F.col("uri"), root).alias("file_path")).where(F.col("file_path").startswith(prefix))
 
 
-def read_raw_lines(spark: SparkSession, root: str, prefix: str, only: list[str] | None = None) -> DataFrame:
+def read_raw_lines(spark: SparkSession, root: str, prefix: str, only: list[str] | None = None, named: str = "*") -> DataFrame:
     """Every line of every file under the prefix: (file_path, split_start, line_id, line), in one pass without a shuffle.
 
     ``line_id`` rises by one from line to line within a file split, so lines can
     be numbered later (:func:`line_numbers`), when only few of them are left.
-    ``only`` lists relative paths of files; no other file is opened then.
+    ``only`` lists relative paths of files, and ``named`` is a pattern for their names; no other file is opened.
     """
     paths = _glob(root, prefix) if only is None else [f"{root.rstrip('/')}/{_escaped(x)}" for x in only]
-    lines = spark.read.option("recursiveFileLookup", "true").text(paths).select(
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", named).text(paths).select(
         relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
     return lines.where(F.col("file_path").startswith(prefix))

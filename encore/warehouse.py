@@ -93,14 +93,16 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def insert(self, table: str, df: DataFrame, schema: T.StructType | None = None) -> None:
+        """Append rows after checking constraints in the same query."""
+        enforce(df, schema or TABLES[table], table, check_widths=self.check_widths).write.insertInto(self.name(table))
+
     def append(self, table: str, df: DataFrame, schema: T.StructType | None = None) -> int:
-        """Append rows after checking constraints in the same query; returns the rows written."""
-        schema = schema or TABLES[table]
-        checked = enforce(df, schema, table, check_widths=self.check_widths)
+        """Append rows as :meth:`insert` does; returns the rows written."""
         # Row counts of a Parquet table come from file footers, so before/after counts are cheap;
         # they are exact because only one writer appends at a time.
         before = self.table(table).count()
-        checked.write.insertInto(self.name(table))
+        self.insert(table, df, schema)
         return self.table(table).count() - before
 
     def counts(self, tables=tuple(TABLES)) -> DataFrame:
@@ -154,7 +156,8 @@ class Warehouse:
         self.create({"quarantine_songs": QUARANTINE_SONGS})
         with self._landing(loaders.parse_song_files(files.read_whole_files(self.spark, root, prefix))) as landed:
             quarantined = landed.where("reason is not null").select("file_path", "reason", F.col("raw_text").alias("raw_content"))
-            return self.append("songs", accepted(landed, SONGS)), self.append("quarantine_songs", quarantined, QUARANTINE_SONGS)
+            songs = landed.where("reason is null").select(*SONGS.names, F.col("file_path").alias("source_file"))
+            return self.append("songs", songs), self.append("quarantine_songs", quarantined, QUARANTINE_SONGS)
 
     def load_staging(self, root: str, jsonpaths: list[str], log_prefix: str = "log_data",
                      song_prefix: str = "song_data") -> DataFrame:
