@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from encore.functions.text import rtrim_spaces, user_id_int
 from encore.operators.intervals import with_overlaps
 from encore.operators.ordered import hour_chunk, with_previous, with_running_sum
-from encore.operators.pairs import pair_counts
+from encore.operators.pairs import pair_counts, pair_counts_with_sizes
 from encore.operators.totals import share
 from encore.plans import star
 from encore.plans.events import known_user_events, unique_events, unique_plays
@@ -104,20 +104,15 @@ def similar_artists(log: DataFrame, min_shared: int = 3) -> DataFrame:
     """Artist pairs sharing at least ``min_shared`` listeners, with the cosine of their listener sets.
 
     Shared listeners come from a blocked sparse product
-    (:func:`encore.operators.pairs.pair_counts`): a listener of thousands of
+    (:func:`encore.operators.pairs.pair_counts_with_sizes`): a listener of thousands of
     artists adds matrix work, not one row per pair of their artists.
     """
     la = log.where((F.col("page") == "NextSong") & F.col("artist").isNotNull()).select(
         user_id_int("userId").alias("user_id"), rtrim_spaces("artist").alias("artist")
-    ).where(F.col("user_id").isNotNull()).distinct()
-    sizes = la.groupBy("artist").agg(F.count(F.lit(1)).alias("n"))
-    shared = pair_counts(la, "user_id", "artist", min_shared).select(
-        F.col("item_a").alias("artist_a"), F.col("item_b").alias("artist_b"), F.col("together").alias("shared"))
-    sa = sizes.select(F.col("artist").alias("artist_a"), F.col("n").alias("na"))
-    sb = sizes.select(F.col("artist").alias("artist_b"), F.col("n").alias("nb"))
-    out = shared.join(sa, "artist_a").join(sb, "artist_b")
-    return out.select("artist_a", "artist_b", "shared",
-                      (F.col("shared") / F.sqrt(F.col("na").cast("double") * F.col("nb"))).alias("similarity"))
+    ).where(F.col("user_id").isNotNull())
+    return pair_counts_with_sizes(la, "user_id", "artist", min_shared).select(
+        F.col("item_a").alias("artist_a"), F.col("item_b").alias("artist_b"), F.col("together").alias("shared"),
+        (F.col("together") / F.sqrt(F.col("groups_a").cast("double") * F.col("groups_b"))).alias("similarity"))
 
 
 def concurrent_sessions(log: DataFrame) -> DataFrame:

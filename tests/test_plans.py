@@ -36,3 +36,17 @@ def test_page_filter_and_pruning_reach_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan
     user_stats = _plan(users.run_listening_streaks(spark, sf0001))
     assert "ReadSchema: struct<page:string,ts:bigint,userId:string>" in user_stats
+
+
+def _above(df, operator: str) -> str:
+    """The plan's steps after ``operator``."""
+    return _plan(df).split(operator)[0]
+
+
+def test_pair_counts_leave_their_tasks_final(spark):
+    from encore.operators.pairs import pair_counts_with_sizes
+
+    rows = spark.createDataFrame([(g, x) for g in range(4) for x in ("é", "b", "a")] + [(9, "a"), (9, "a"), (9, "c")], "g int, x string")
+    found = pair_counts_with_sizes(rows, "g", "x", 3)
+    assert sorted(map(tuple, found.collect())) == [("a", "b", 4, 5, 4), ("a", "é", 4, 5, 4), ("b", "é", 4, 4, 4)]
+    assert "Exchange" not in _above(found, "FlatMapGroupsInArrow")
