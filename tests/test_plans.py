@@ -50,3 +50,17 @@ def test_pair_counts_leave_their_tasks_final(spark):
     found = pair_counts_with_sizes(rows, "g", "x", 3)
     assert sorted(map(tuple, found.collect())) == [("a", "b", 4, 5, 4), ("a", "é", 4, 5, 4), ("b", "é", 4, 4, 4)]
     assert "Exchange" not in _above(found, "FlatMapGroupsInArrow")
+
+
+def test_sampled_events_are_not_dealt_out_by_page(spark, sf0001):
+    from encore.plans import delivery
+
+    assert "SortMergeJoin" not in _static_plan(spark, delivery.run_sample_events_by_page, sf0001)
+
+
+def _static_plan(spark, run, root) -> str:
+    """The plan chosen for tables too large to broadcast by themselves."""
+    from encore.session import session_setting
+
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        return _plan(run(spark, root))
