@@ -58,6 +58,11 @@ def test_sampled_events_are_not_dealt_out_by_page(spark, sf0001):
     assert "SortMergeJoin" not in _static_plan(spark, delivery.run_sample_events_by_page, sf0001)
 
 
+def test_events_are_not_dealt_out_by_user_to_find_cancellations(spark, sf0001):
+    events_join = _static_plan(spark, users.run_churned_users, sf0001).split("cancel_ts")
+    assert any("BroadcastHashJoin" in x for x in events_join)
+
+
 def _static_plan(spark, run, root) -> str:
     """The plan chosen for tables too large to broadcast by themselves."""
     from encore.session import session_setting
