@@ -3,6 +3,8 @@ filters and column pruning reaching the Parquet scan."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from encore.plans import answers, catalog, listening, sessions, users
@@ -69,3 +71,22 @@ def _static_plan(spark, run, root) -> str:
 
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         return _plan(run(spark, root))
+
+
+def test_repeated_plays_are_found_without_carrying_whole_events(spark):
+    from encore.plans.events import unique_plays
+    from encore.schemas import EVENT_COLUMNS, LOGDATA
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in LOGDATA.fields])
+    event = dict.fromkeys(EVENT_COLUMNS) | {"page": "NextSong", "ts": 5, "length": 0.0, "song": "a"}
+    others = [{}, {"length": -0.0}, {"length": None}, {"song": None, "artist": "a"}, {"song": None}, {"song": "null"}, {"page": "Home"}]
+    rows = spark.createDataFrame([tuple((event | x)[c] for c in schema.names) for x in others], schema)
+    short = unique_plays(rows, ["ts"])
+    assert short.count() == unique_plays(rows).count() == 5
+    assert "userAgent" not in _above(short, "Exchange")
+
+
+@pytest.mark.parametrize("run", [listening.run_plays_per_hour])
+def test_reports_remove_repeats_by_short_rows(spark, sf0001, run):
+    assert not re.search(r"Exchange hashpartitioning\([^\n]*userAgent", _plan(run(spark, sf0001)))
