@@ -60,8 +60,8 @@ def sessionize_by_gap(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
 
 def next_song_transitions(log: DataFrame) -> DataFrame:
     """How often one track directly follows another among the plays of a session."""
-    plays = unique_plays(log).select("sessionId", "ts", "itemInSession",
-                                     rtrim_spaces("song").alias("t_song"), rtrim_spaces("artist").alias("t_artist"))
+    plays = unique_plays(log, ["sessionId", "ts", "itemInSession", "song", "artist"]).select(
+        "sessionId", "ts", "itemInSession", rtrim_spaces("song").alias("t_song"), rtrim_spaces("artist").alias("t_artist"))
     order = ["ts", "itemInSession", "t_song", "t_artist"]
     prev = with_previous(plays, ["sessionId"], order, ["t_song", "t_artist"], hour_chunk("ts"))
     return prev.where(F.col("has_prev")).groupBy(
