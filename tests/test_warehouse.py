@@ -160,3 +160,16 @@ def test_a_stopped_user_merge_keeps_the_stored_users(spark, sf0001, monkeypatch)
     wh.merge_users(late)
     got, want = wh.current_users(), whole.current_users()
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_daily_plays_know_repeats_without_whole_events(spark):
+    from encore.schemas import EVENT_COLUMNS, LOGDATA
+    from encore.warehouse import Warehouse
+
+    values = {f.name: None for f in LOGDATA.fields} | {"page": "NextSong", "ts": 5, "userId": "1", "level": "paid", "length": 2.0}
+    row = ", ".join(f"cast({'null' if v is None else repr(v)} as {LOGDATA[c].dataType.simpleString()}) {c}" for c, v in values.items())
+    play, wh = spark.sql(f"select {row}"), Warehouse.scratch(spark)
+    for batch in (play, play.unionAll(play.selectExpr(*[c if c != "song" else "'a' song" for c in EVENT_COLUMNS]).select(*play.columns))):
+        wh.update_daily_plays(batch)
+    assert [tuple(x)[:4] for x in wh.table("daily_plays").select("plays", "listeners", "paid_plays", "listening_seconds").collect()] == [(2, 1, 2, 4.0)]
+    assert "userAgent" not in wh.table("daily_play_events").columns
