@@ -90,3 +90,7 @@ def test_repeated_plays_are_found_without_carrying_whole_events(spark):
 @pytest.mark.parametrize("run", [listening.run_plays_per_hour, listening.run_listening_time_by_region_hour, listening.run_advert_impressions, sessions.run_next_song_transitions])
 def test_reports_remove_repeats_by_short_rows(spark, sf0001, run):
     assert not re.search(r"Exchange hashpartitioning\([^\n]*userAgent", _plan(run(spark, sf0001)))
+
+
+def test_pairs_of_songs_leave_their_tasks_final(spark, sf0001):
+    assert "Exchange" not in _above(sessions.run_co_listened_songs(spark, sf0001), "FlatMapGroupsInArrow")
