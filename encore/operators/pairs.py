@@ -1,9 +1,12 @@
-"""Co-occurrence counts of item pairs without emitting pairs per group.
+"""Co-occurrence counts of item pairs.
 
-Counting, for every pair of items, the groups that contain both is the matrix
-product C = A^T A of the 0/1 group-by-item incidence matrix A. A self-join on
-the group would shuffle every pair of a group's items as a row. Here the
-product is computed in blocks instead:
+Where groups are small, their pairs are few: each group names its pairs by two
+numbers, and counting them is one aggregation.
+
+A group of thousands of items has millions of pairs. Counting, for every pair
+of items, the groups that contain both is the matrix product C = A^T A of the
+0/1 group-by-item incidence matrix A, and where groups are large, the product
+is computed in blocks instead:
 
 * items that appear in fewer than ``min_count`` groups are dropped (they
   cannot reach the threshold) and the rest are cut into blocks, by a hash, so
@@ -40,6 +43,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAIRS = "item_a string, item_b string, together long, groups_a long, groups_b long"
 #: Blocks at least, so that there are tasks for a whole cluster, and incidences in a block at most, on average.
 LEAST_BLOCKS, BLOCK_INCIDENCES = 16, 4_000_000
+#: Pairs for each incidence, on average, and items of one group, up to which pairs are counted one by one.
+FEW_PAIRS, SMALL_GROUP = 24, 2_000
 #: Entries of the product expanded at a time, and pairs in one batch of results.
 EXPANDED, BATCH = 4_000_000, 250_000
 
@@ -101,13 +106,39 @@ def _block_product(min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return product
 
 
+def _incidences(incidence: DataFrame, group: str, item: str) -> DataFrame:
+    """Each group's different items, as (_g, _item)."""
+    return materialize(incidence.select(F.col(group).alias("_g"), F.col(item).alias("_item")).where(F.col("_g").isNotNull()).distinct())
+
+
+def _listed_pairs(inc: DataFrame, min_count: int) -> DataFrame:
+    """Counts of pairs that each group names one by one."""
+    support = inc.groupBy("_item").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_count)
+    # Numbers in the order of the names put the pairs of a group in that order too.
+    index = with_surrogate_key(support, "_ix", ["_item"]).select("_item", F.col("_ix").cast("int").alias("_ix"))
+    lists = inc.join(index, "_item").groupBy("_g").agg(F.sort_array(F.collect_list("_ix")).alias("_items"))
+    firsts = lists.where(F.size("_items") > 1).select("_items", F.posexplode("_items").alias("_i", "_x"))
+    pairs = firsts.select("_x", F.explode(F.slice("_items", F.col("_i") + 2, F.size("_items"))).alias("_y"))
+    counts = pairs.groupBy("_x", "_y").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_count)
+    x, y = (index.select(F.col("_ix").alias(n), F.col("_item").alias(name)) for n, name in (("_x", "item_a"), ("_y", "item_b")))
+    return counts.join(x, "_x").join(y, "_y").select("item_a", "item_b", "together")
+
+
 def pair_counts(incidence: DataFrame, group: str, item: str, min_count: int,
                 item_block: int | None = None, group_block: int | None = None) -> DataFrame:
     """(item_a, item_b, together) for item pairs found together in at least ``min_count`` groups.
 
     ``item_a`` is before ``item_b`` in byte order; ``incidence`` holds (group, item)
-    rows, repeats allowed. Items must not be NULL. See :func:`pair_counts_with_sizes`.
+    rows, repeats allowed. Items must not be NULL. Pairs are counted in blocks, see
+    :func:`pair_counts_with_sizes`, if a block is given or groups are large.
     """
+    if not item_block and not group_block:
+        inc, n = _incidences(incidence, group, item), F.col("_n")
+        sizes = inc.groupBy("_g").agg(F.count(F.lit(1)).cast("double").alias("_n"))
+        n_pairs, n_incidences, largest = sizes.agg(F.sum(n * (n - 1) / 2), F.sum(n), F.max(n)).first()
+        if not n_pairs or (n_pairs <= FEW_PAIRS * n_incidences and largest <= SMALL_GROUP):
+            return _listed_pairs(inc, min_count)
+        incidence, group, item = inc, "_g", "_item"
     return pair_counts_with_sizes(incidence, group, item, min_count, item_block, group_block).select("item_a", "item_b", "together")
 
 
@@ -120,7 +151,7 @@ def pair_counts_with_sizes(incidence: DataFrame, group: str, item: str, min_coun
     buckets of about so many, whose counts are then summed.
     """
     spark = incidence.sparkSession
-    inc = materialize(incidence.select(F.col(group).alias("_g"), F.col(item).alias("_item")).where(F.col("_g").isNotNull()).distinct())
+    inc = _incidences(incidence, group, item)
     support = inc.groupBy("_item").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_count)
     index = with_surrogate_key(support, "_ix", [F.xxhash64("_item"), "_item"], -1)
     n_items, n_incidences = index.agg(F.count(F.lit(1)), F.sum("_n")).first()

@@ -3,8 +3,7 @@
 Sequence steps (the previous play in a session, the previous event of a user)
 use the chunked operators of :mod:`encore.operators.ordered`, so a very long
 session or a very active user is split into (key, minute) slices. Pair jobs
-count co-occurrences as a blocked sparse matrix product, never one row per
-pair of a group's items.
+count co-occurrences as a blocked sparse matrix product where groups are large.
 """
 
 from __future__ import annotations
@@ -91,8 +90,8 @@ def page_funnel_upgrade(log: DataFrame) -> DataFrame:
 def co_listened_songs(songplays: DataFrame, min_sessions: int = 3) -> DataFrame:
     """Pairs of catalog songs played together in at least ``min_sessions`` sessions.
 
-    Counted as a blocked sparse product (:func:`encore.operators.pairs.pair_counts`),
-    so a session with many songs adds matrix work, not one row per pair.
+    Sessions have few songs on average, so their pairs are counted one by one;
+    :func:`encore.operators.pairs.pair_counts` counts in blocks where they have many.
     """
     ss = songplays.where(F.col("sp_song_id").isNotNull()).select(
         F.col("sp_session_id").alias("session"), F.col("sp_song_id").alias("song"))

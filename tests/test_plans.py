@@ -93,4 +93,4 @@ def test_reports_remove_repeats_by_short_rows(spark, sf0001, run):
 
 
 def test_pairs_of_songs_leave_their_tasks_final(spark, sf0001):
-    assert "Exchange" not in _above(sessions.run_co_listened_songs(spark, sf0001), "FlatMapGroupsInArrow")
+    assert "Exchange" not in _above(sessions.run_co_listened_songs(spark, sf0001), "HashAggregate")
