@@ -1,13 +1,16 @@
 """Bounded-error estimates with mergeable sketches.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles use
-Spark's Greenwald-Khanna summary (``percentile_approx``). Both are computed as
-partial sketches per task and merged after the shuffle, so memory per group is
-fixed whatever the number of rows.
+Distinct counts per day use HyperLogLog++ (``approx_count_distinct``), those per
+song HyperLogLog sketches that grow with their users (``hll_sketch_agg``), and
+quantiles Spark's Greenwald-Khanna summary (``percentile_approx``). All are
+computed as partial sketches per task and merged after the shuffle, so memory
+per group is bounded whatever the number of rows.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +24,14 @@ from encore.sources.tables import listen_log, staged_events, staged_songs
 
 
 def approx_distinct_listeners_per_song(songplays: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact fact rows and estimated distinct listeners per played song id (relative sd ``rsd``)."""
+    """Exact fact rows and estimated distinct listeners per played song id (relative sd ``rsd``).
+
+    Most songs have few listeners, and a sketch of few users is small. Sketches
+    of full size for every song would not fit a task's memory.
+    """
+    lg_k = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))  # the error of 2^k registers is 1.04 / sqrt(2^k)
     return songplays.where(F.col("sp_song_id").isNotNull()).groupBy(F.col("sp_song_id").alias("song_id")).agg(
-        F.approx_count_distinct("sp_user_id", rsd).alias("listeners"), F.count(F.lit(1)).alias("plays"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("sp_user_id", lg_k)), F.lit(0)).alias("listeners"), F.count(F.lit(1)).alias("plays"))
 
 
 def approx_daily_active_users(log: DataFrame, rsd: float = 0.005) -> DataFrame:

@@ -82,3 +82,11 @@ def test_stratified_sample_bounds_and_repeatability(spark, sf001):
 
 def test_normalized_match_matches_sql(spark, sf001):
     assert_same(catalog.run_normalized_catalog_match(spark, sf001), sf001, catalog.NORMALIZED_CATALOG_MATCH_SQL)
+
+
+def test_listeners_of_a_song_are_estimated_from_sketches_that_grow(spark):
+    plays = spark.createDataFrame([("s", "1"), ("s", "2"), ("s", "2"), ("t", "3"), (None, "4")], "sp_song_id string, sp_user_id string")
+    found = estimates.approx_distinct_listeners_per_song(plays)
+    assert sorted(map(tuple, found.collect())) == [("s", 2, 3), ("t", 1, 1)]
+    # Sketches of full size, even for a song with one listener, would have hundreds of columns of registers here.
+    assert "approx_count_distinct" not in found._jdf.queryExecution().optimizedPlan().toString()
