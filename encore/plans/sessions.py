@@ -23,9 +23,13 @@ from encore.sources.tables import listen_log, staged_events, staged_songs
 
 def session_summary(log: DataFrame) -> DataFrame:
     """One row per session id: user, span, events, plays, listening seconds and whether any event was paid."""
-    ev = unique_events(log)
+    return summarize_sessions(unique_events(log))
+
+
+def summarize_sessions(events: DataFrame) -> DataFrame:
+    """:func:`session_summary` of events without repeats."""
     is_play = F.col("page") == "NextSong"
-    agg = ev.groupBy(F.col("sessionId").alias("session_id")).agg(
+    agg = events.groupBy(F.col("sessionId").alias("session_id")).agg(
         F.min(user_id_int("userId")).alias("user_id"),
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
