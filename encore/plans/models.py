@@ -26,10 +26,11 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.functions.text import non_blank, user_id_int
 from encore.functions.time import utc_date
 from encore.operators.keys import with_surrogate_key
 from encore.plans import star
-from encore.plans.events import known_user_events
+from encore.plans.events import known_user_events, unique_events
 from encore.session import materialize
 from encore.sources.tables import listen_log, staged_events, staged_songs
 
@@ -45,29 +46,38 @@ CHURN_FEATURES = [x for x in FEATURES if x != "span_days"]
 
 
 def user_features(log: DataFrame) -> DataFrame:
-    """One row per identified user: activity features and ``churned`` (1.0 if a cancellation was confirmed)."""
-    ev = known_user_events(log, distinct=True).where(F.col("user_id").isNotNull())
-    churned = F.max(F.when(F.col("page") == CHURN_PAGE, 1.0).otherwise(0.0)).alias("churned")
-    ev = ev.withColumn("_cancel", F.col("page").isin("Cancel", CHURN_PAGE))
-    act = ev.where(~F.col("_cancel"))
-
-    def n(page: str):
-        return F.count(F.when(F.col("page") == page, 1)).cast("double")
-
-    feats = act.groupBy("user_id").agg(
-        F.count(F.lit(1)).cast("double").alias("events"),
-        n("NextSong").alias("plays"),
-        F.countDistinct("sessionId").cast("double").alias("sessions"),
-        F.countDistinct(utc_date("ts")).cast("double").alias("active_days"),
-        n("Like").alias("likes"), n("Dislike").alias("dislikes"), n("Add to Playlist").alias("playlist_adds"),
-        n("Add Friend").alias("friend_adds"), n("Advert").alias("adverts"), n("Error").alias("errors"),
-        n("Downgrade").alias("downgrade_visits"), n("Upgrade").alias("upgrade_visits"), n("Help").alias("help_visits"),
-        F.avg(F.when(F.col("level") == "paid", 1.0).otherwise(0.0)).alias("paid_share"),
-        (F.coalesce(F.sum(F.when(F.col("page") == "NextSong", F.col("length"))), F.lit(0.0)) / 3600).alias("listening_hours"),
-        ((F.max("ts") - F.min("ts")) / F.lit(86400000.0)).alias("span_days"),
-    ).withColumn("plays_per_session", F.col("plays") / F.col("sessions"))
-    labels = ev.groupBy("user_id").agg(churned)
-    return feats.join(labels, "user_id")
+    """One row per identified user: activity features and ``churned`` (1.0 if a cancellation was confirmed).
+
+    Events are first summed up for each session's days, so that a user's
+    sessions and days are counted over few rows. Users who did nothing but cancel
+    have no row.
+    """
+    ev = unique_events(log.where(non_blank("userId")), ["userId", "sessionId", "ts", "page", "level", "length"])
+    ev = ev.withColumn("user_id", user_id_int("userId")).where(F.col("user_id").isNotNull())
+    act = ~F.col("page").isin("Cancel", CHURN_PAGE)
+
+    def n(*pages: str):
+        return F.count(F.when(F.col("page").isin(*pages), 1))
+
+    pages = {
+        "plays": "NextSong", "likes": "Like", "dislikes": "Dislike", "playlist_adds": "Add to Playlist", "friend_adds": "Add Friend", "adverts": "Advert",
+        "errors": "Error", "downgrade_visits": "Downgrade", "upgrade_visits": "Upgrade", "help_visits": "Help",
+    }
+    days = ev.groupBy("user_id", "sessionId", utc_date("ts").alias("day")).agg(
+        F.count(F.when(act, 1)).alias("events"), *[n(page).alias(name) for name, page in pages.items()],
+        F.count(F.when(act & (F.col("level") == "paid"), 1)).alias("paid"),
+        F.sum(F.when(F.col("page") == "NextSong", F.col("length"))).alias("seconds"),
+        F.min(F.when(act, F.col("ts"))).alias("first_ts"), F.max(F.when(act, F.col("ts"))).alias("last_ts"), n(CHURN_PAGE).alias("cancelled"))
+    active = F.col("events") > 0
+    users = days.groupBy("user_id").agg(
+        F.sum("events").cast("double").alias("events"), *[F.sum(name).cast("double").alias(name) for name in pages],
+        F.countDistinct(F.when(active, F.col("sessionId"))).cast("double").alias("sessions"),
+        F.countDistinct(F.when(active, F.col("day"))).cast("double").alias("active_days"),
+        F.try_divide(F.sum("paid"), F.sum("events")).alias("paid_share"),
+        (F.coalesce(F.sum("seconds"), F.lit(0.0)) / 3600).alias("listening_hours"),
+        ((F.max("last_ts") - F.min("first_ts")) / F.lit(86400000.0)).alias("span_days"),
+        F.when(F.sum("cancelled") > 0, 1.0).otherwise(0.0).alias("churned"))
+    return users.where(active).withColumn("plays_per_session", F.col("plays") / F.col("sessions")).select("user_id", *FEATURES, "churned")
 
 
 def _holdout(user_id: str = "user_id", share: int = 2):
@@ -124,7 +134,7 @@ def listener_segments(log: DataFrame, k: int = 4, max_iter: int = 30, seed: int
 
     Segments are numbered by their users' mean plays, fewest first.
     """
-    data = user_features(log)
+    data = materialize(user_features(log))  # one row per user, read in every round
     damped = data.select("user_id", *[F.log1p(F.col(c)).alias(c) for c in FEATURES])
     # k-means chooses its first centres partition by partition; the same layout everywhere keeps the segments repeatable.
     damped = damped.repartition(SEGMENT_PARTITIONS, "user_id").sortWithinPartitions("user_id")

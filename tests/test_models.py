@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from encore.plans import models, star
@@ -42,6 +44,12 @@ def test_churn_of_held_out_users_is_learned(spark):
     assert len(held) > 30 and _auc(held) > 0.8
 
 
+def test_features_are_computed_from_short_rows(spark, sf0001):
+    """Repeated events are left out without dealing out whole ones."""
+    plan = models.user_features(listen_log(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\([^\n]*userAgent", plan)
+
+
 def test_segments_cover_users_and_repeat(spark, sf001):
     a = models.run_listener_segments(spark, sf001)
     b = models.run_listener_segments(spark, sf001)
