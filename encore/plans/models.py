@@ -105,7 +105,8 @@ def churn_scorer(examples: DataFrame, reg: float = 0.01, max_iter: int = 50) ->
     Churned users are rare, so training rows are weighted by the inverse share
     of their class. Where all or none churned, everyone gets that share.
     """
-    train = examples.where(~_holdout())
+    # One row per user, read once for each step of the training.
+    train = materialize(examples.where(~_holdout()))
     rate = train.agg(F.avg("churned")).first()[0] or 0.0
     if rate in (0.0, 1.0):
         return lambda users: users.withColumn("churn_probability", F.lit(rate))
