@@ -15,7 +15,6 @@ not features, so the label does not leak into the model.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from encore.functions.text import non_blank, user_id_int
 from encore.functions.time import utc_date
 from encore.operators.keys import with_surrogate_key
+from encore.operators.products import greatest_products
 from encore.plans import star
 from encore.plans.events import known_user_events, unique_events
 from encore.session import materialize
@@ -155,31 +155,24 @@ def listener_segments(log: DataFrame, k: int = 4, max_iter: int = 30, seed: int
 def song_recommendations(songplays: DataFrame, song: DataFrame, k: int = 10, rank: int = 16, seed: int = 11) -> DataFrame:
     """Per user: the ``k`` highest-scored catalog songs the user has not played, ranked 1..k.
 
-    Song ids get dense integer indices from a distributed sort.
-    Users are taken in classes by how many distinct songs they played, each
-    class up to twice as many as the one before. ALS is asked for ``k`` plus the
-    most that anyone in the class played, so after removing played songs every
-    user still has ``k`` (when the catalog holds that many unplayed songs): the
-    cut is exact, and one heavy listener doesn't lengthen everybody's list.
+    Song ids get dense integer indices from a distributed sort. Every user is
+    scored against every song that anyone played, and the songs they played
+    themselves are left out before the best are chosen, so the cut is exact.
     """
     plays = songplays.where(F.col("sp_song_id").isNotNull()).select(
         F.col("sp_user_id").cast("int").alias("user_id"), F.col("sp_song_id").alias("song_id"))
     counts = plays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
     catalog = song.where(F.col("song_id").isNotNull()).select("song_id").distinct()
     index = with_surrogate_key(catalog, "item", ["song_id"], -1).select("song_id", F.col("item").cast("int").alias("item"))
-    ratings = counts.join(index, "song_id")
+    ratings = materialize(counts.join(index, "song_id").select("user_id", "item", "plays"))
     als = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank, maxIter=10,
               regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop", nonnegative=True)
     model = als.fit(ratings)
-    played = materialize(counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("class", F.ceil(F.log2("n")).cast("int")))
-    classes = played.groupBy("class").agg(F.max("n").alias("most")).orderBy("class").collect()  # one row for each power of two
-    lists = [model.recommendForUserSubset(played.where(F.col("class") == c["class"]).select("user_id"), k + c["most"]) for c in classes]
-    recs = reduce(DataFrame.union, lists) if lists else model.recommendForAllUsers(k)
-    recs = recs.select("user_id", F.explode("recommendations").alias("rec")).select("user_id", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
-    unplayed = recs.join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item"))
-    top = unplayed.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return top.join(index, "item").select("user_id", "rank", "song_id", "score")
+    users, items = (x.select("id", F.col("features").alias("vector")) for x in (model.userFactors, model.itemFactors))
+    recs = greatest_products(users, items, ratings.select(F.col("user_id").alias("left"), F.col("item").alias("right")), k)
+    w = Window.partitionBy("left").orderBy(F.col("product").desc(), F.col("right"))
+    top = recs.withColumn("rank", F.row_number().over(w).cast("int"))
+    return top.join(index, F.col("right") == F.col("item")).select(F.col("left").alias("user_id"), "rank", "song_id", F.col("product").alias("score"))
 
 
 def run_churn_prediction(spark: SparkSession, root: str) -> DataFrame:

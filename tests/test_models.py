@@ -68,3 +68,30 @@ def test_recommendations_are_unplayed_catalog_songs(spark, sf001):
     assert recs.join(catalog, "song_id", "left_anti").count() == 0
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r"))
     assert per_user.where((F.col("n") != 10) | (F.col("r") != 10)).count() == 0
+
+
+def test_greatest_products_of_many_blocks(spark, monkeypatch):
+    """Blocks of a few vectors each, made up here, give the same as all products at once."""
+    import numpy as np
+
+    from encore.operators import products
+
+    for name, size in {"LEFT_BLOCK": 20, "RIGHT_BLOCK": 60, "LEFT_ROWS": 7, "RIGHT_ROWS": 11}.items():
+        monkeypatch.setattr(products, name, size)
+    random = np.random.default_rng(3)
+    x, y = random.random((50, 4), np.float32), (random.random((200, 4)) * random.random((200, 1)) ** 3).astype(np.float32)
+    skip = sorted({(int(a), int(b)) for a, b in zip(random.integers(0, 50, 900), random.integers(0, 200, 900))} | {(0, b) for b in range(197)})
+    left, right = (spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id int, vector array<float>") for m in (x, y))
+    found = products.greatest_products(left, right, spark.createDataFrame(skip, "left int, right int"), 5).collect()
+    scores = x @ y.T
+    scores[tuple(np.array(skip).T)] = -1
+    want = {(a, int(b)) for a in range(50) for b in np.argsort(-scores[a])[:5] if scores[a, b] >= 0}
+    assert {(r.left, r.right) for r in found} == want and len(found) == len(want) == 248
+
+
+def test_ratings_are_computed_once(spark, sf0001, monkeypatch):
+    """The matching of plays to songs is not repeated for each step of the training."""
+    seen = []
+    monkeypatch.setattr(models.ALS, "fit", lambda self, ratings, fit=models.ALS.fit: seen.append(ratings) or fit(self, ratings))
+    models.run_song_recommendations(spark, sf0001)
+    assert "FileScan" not in seen[0]._jdf.queryExecution().executedPlan().toString()
