@@ -61,3 +61,10 @@ def test_dense_ids_follow_the_values(spark, rows, start):
         return (t, (k is not None, k if k is not None else 0), (v is not None, (v or "").encode()))
     want = [(start + i + 1, *r) for i, r in enumerate(sorted(data, key=key))]
     assert got == want
+
+
+def test_repeated_rows_are_numbered_once(spark):
+    rows = [(2, None), (1, "b"), (2, None), (1, "a"), (1, "b")]
+    df = spark.createDataFrame(rows, "k int, v string").repartition(3)
+    numbered = with_surrogate_key(df, "id", ["k", F.length("v"), "v"], 5, distinct=True)
+    assert sorted((r.id, r.k, r.v) for r in numbered.collect()) == [(6, 1, "a"), (7, 1, "b"), (8, 2, None)]
